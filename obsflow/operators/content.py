@@ -33,12 +33,13 @@ def mirror_by_url(mirror: DataFrame, timeout_ms: float = TIMEOUT_MS) -> DataFram
     """One row per URL: whether it serves the file, the body, the fastest time.
 
     A URL serves when some row has status 2xx, a body and an elapsed time
-    within the timeout; rows of one URL agree on the body.
+    within the timeout.  Rows of one URL normally agree on the body; if they
+    do not, the fastest serving response wins (ties to the smaller body).
     """
     served = F.col("status").between(200, 299) & F.col("body").isNotNull() & (F.col("elapsed_ms") <= timeout_ms)
     return mirror.groupBy("url").agg(
         F.coalesce(F.max(served), F.lit(False)).alias("served"),
-        F.min_by(F.when(served, F.col("body")), F.when(served, F.col("elapsed_ms"))).alias("served_body"),
+        F.min_by(F.when(served, F.col("body")), F.when(served, F.struct("elapsed_ms", "body"))).alias("served_body"),
         F.min("elapsed_ms").alias("elapsed_ms"),
     )
 
