@@ -33,13 +33,27 @@ def read_table(
     (one file, or a folder of part files with that name).
     """
     if not streaming:
-        return spark.read.schema(schema).parquet(table_path(tables_dir, name))
+        return spread(spark.read.schema(schema).parquet(table_path(tables_dir, name)))
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan with fewer splits than task slots over all of them.
+
+    Parsing and validating JSON costs far more CPU than reading it, so a
+    small table held in one or two files would otherwise run on one core.
+    A large table already scans as many splits as there are slots and is
+    returned unchanged, without an extra shuffle.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
 def read_stream_folder(spark: SparkSession, folder: str, schema: T.StructType, max_files_per_trigger: int = 1) -> DataFrame:
     """Stream every Parquet file of ``folder``, a fixed number per trigger."""
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", str(max_files_per_trigger)).parquet(folder)

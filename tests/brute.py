@@ -346,3 +346,50 @@ def pipeline(raw_rows, mirror_rows):
                 }
             )
     return survivors, outcomes, records, undecodable
+
+
+FLAT_STRINGS = ("wigos_id", "phenomenon_time", "observed_property", "observed_unit", "notification_data_id",
+                "notification_wigos_id", "meta_broker", "meta_topic")
+FLAT_NUMBERS = ("latitude", "longitude", "altitude", "observed_value")
+FLAT_TIMES = ("result_time", "notification_pubtime", "notification_datetime", "meta_time_received")
+
+
+def parse_time(v):
+    """ISO 8601 text to a naive UTC datetime, as the archive parses it."""
+    import datetime as dt
+
+    if not isinstance(v, str):
+        return None
+    m = ISO.match(v)
+    if not m:
+        return None
+    date, clock, frac, zone = m.groups()
+    frac = (frac or "")[:6].ljust(6, "0")
+    try:
+        t = dt.datetime.fromisoformat(f"{date}T{clock}.{frac}")
+    except ValueError:
+        return None
+    if zone and zone != "Z":
+        sign = 1 if zone[0] == "+" else -1
+        hh, mm = int(zone[1:3]), int(zone[4:6])
+        if hh > 18 or mm > 59:
+            return None
+        t = t - sign * dt.timedelta(hours=hh, minutes=mm)
+    return t
+
+
+def parse_record(value):
+    """The 16 typed fields of a record value, or None when it is not a JSON object."""
+    if value is None:
+        return None
+    st, doc = loads(bytes(value).decode("utf-8", "ignore"))
+    if st != "ok" or not isinstance(doc, dict):
+        return None
+    out = {}
+    for k in FLAT_STRINGS:
+        out[k] = doc.get(k) if is_str(doc.get(k)) else None
+    for k in FLAT_NUMBERS:
+        out[k] = float(doc[k]) if is_num(doc.get(k)) else None
+    for k in FLAT_TIMES:
+        out[k] = parse_time(doc.get(k))
+    return out
