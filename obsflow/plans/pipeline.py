@@ -24,9 +24,11 @@ from obsflow.operators import content as C
 from obsflow.operators import decode as D
 from obsflow.operators import dedup
 from obsflow.operators.flatten import coordinates_ok
-from obsflow.operators.ingest import Ingested, ingest_notifications
+from obsflow.functions.text import is_blank
+from obsflow.operators.ingest import OK, Ingested, attach_meta, backfill_data_id, filter_topics, parse_messages
 from obsflow.operators.notifications import with_fields
 from obsflow.operators.validate import validate_notifications
+from obsflow.session import cut_lineage
 from obsflow.sinks.dead_letters import union_dead_letters
 
 OBSERVATION_COLUMNS = [
@@ -73,10 +75,30 @@ _CARRY = [
     "meta_broker",
     "meta_topic",
     "meta_time_received",
-    "source_json",
 ]
 
 
+def _report_json() -> F.Column:
+    """A surviving report as compact JSON of its typed fields, for dead letters."""
+    return F.to_json(
+        F.struct(
+            "data_id",
+            "message_id",
+            "meta_topic",
+            "meta_broker",
+            "meta_time_received",
+            "pubtime_text",
+            "datetime_text",
+            "station",
+            "integrity_method",
+            "integrity_value",
+            "content_encoding",
+            "content_size",
+            "cache_links",
+        )
+    )
+
+
 def _lit(v) -> F.Column:
     return F.lit(v) if isinstance(v, str) or v is None else v
 
@@ -107,18 +129,77 @@ class Pipeline:
     responses: DataFrame
     filters: str = DEFAULT_FILTERS
     require_altitude: bool = True
+    # How the parsed messages and the verified reports are kept for the many
+    # outputs read from them: "checkpoint" (reliable checkpoint folder; the
+    # default, and a recovery point), "persist" (executor memory and disk,
+    # released by ``release``) or "none" (recomputed by every output).
+    materialize: str = "checkpoint"
+
+    def _keep(self, df: DataFrame) -> DataFrame:
+        if self.materialize == "checkpoint":
+            return cut_lineage(df)
+        if self.materialize == "persist":
+            kept = df.persist()
+            self._kept.append(kept)
+            return kept
+        return df
+
+    def __post_init__(self) -> None:
+        self._kept: list[DataFrame] = []
+
+    def release(self) -> None:
+        """Unpersist what ``materialize="persist"`` kept."""
+        for df in self._kept:
+            df.unpersist()
+        self._kept.clear()
+
+    @cached_property
+    def staged(self) -> DataFrame:
+        """Every on-topic message, parsed, backfilled, validated and classified once.
+
+        ``kind`` is ``blank``, ``rejected`` (not one JSON object with object
+        properties), ``invalid`` (fails a schema rule) or ``valid``.  Every
+        output of the run reads this one frame, so no message is parsed twice.
+        """
+        subscribed = filter_topics(self.raw, self.filters).withColumn("blank", is_blank(F.col("payload")))
+        parsed = parse_messages(subscribed)
+        ok = ~F.col("blank") & (F.col("status") == OK)
+        stamped = attach_meta(backfill_data_id(parsed)).withColumns(
+            {
+                "data_id_generated": ok & F.col("data_id_generated"),
+                "data_id": F.when(ok, F.col("data_id")),
+            }
+        )
+        checked = validate_notifications(with_fields(stamped))
+        kind = (
+            F.when(F.col("blank"), F.lit("blank"))
+            .when(F.col("status") != OK, F.lit("rejected"))
+            .when(F.col("valid"), F.lit("valid"))
+            .otherwise(F.lit("invalid"))
+        )
+        # The original text is only kept where it becomes a dead letter here;
+        # later stages describe a rejected report by its typed fields.
+        staged = checked.drop("doc", "payload").withColumn("kind", kind)
+        staged = staged.withColumn("source_json", F.when(F.col("kind") != "valid", F.col("source_json")))
+        return self._keep(staged)
 
     @cached_property
     def ingested(self) -> Ingested:
-        return ingest_notifications(self.raw, self.filters)
+        s = self.staged
+        return Ingested(
+            notifications=s.where(F.col("kind").isin("valid", "invalid")),
+            rejected=s.where(F.col("kind") == "rejected"),
+            blank=s.where(F.col("kind") == "blank"),
+            subscribed=s,
+        )
 
     @cached_property
     def validated(self) -> DataFrame:
-        return validate_notifications(with_fields(self.ingested.notifications))
+        return self.staged.where(F.col("kind").isin("valid", "invalid"))
 
     @cached_property
     def valid(self) -> DataFrame:
-        return self.validated.where("valid")
+        return self.staged.where(F.col("kind") == "valid")
 
     @cached_property
     def survivors(self) -> DataFrame:
@@ -134,7 +215,7 @@ class Pipeline:
 
     @cached_property
     def verified(self) -> DataFrame:
-        return C.verify_content(self.fetched)
+        return self._keep(C.verify_content(self.fetched))
 
     @cached_property
     def with_features(self) -> DataFrame:
@@ -200,8 +281,8 @@ class Pipeline:
         return union_dead_letters(
             _dead(ing, "ingest", F.col("status"), None, F.col("source_json")),
             _dead(invalid, "dedup", "non valid", F.array_join("violations", ","), F.col("source_json")),
-            _dead(content, "content", F.col("outcome"), F.col("integrity_method"), F.col("source_json")),
-            _dead(undecodable, "decode", "undecodable", None, F.col("source_json")),
+            _dead(content, "content", F.col("outcome"), F.col("integrity_method"), _report_json()),
+            _dead(undecodable, "decode", "undecodable", None, _report_json()),
             _dead(self.unparsable, "flatten", "unparsable", F.col("key"), F.to_json(F.col("_f"))),
         )
 

@@ -78,3 +78,29 @@ def read_offsets(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def read_fetch_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "fetch_log", schemas.FETCH_LOG)
+
+
+def read_kafka(
+    spark: SparkSession,
+    bootstrap_servers: str,
+    topic: str,
+    streaming: bool = False,
+    max_offsets_per_trigger: int | None = None,
+    starting_offsets: str = "earliest",
+) -> DataFrame:
+    """A Kafka topic with the log columns the file readers produce.
+
+    Needs the ``spark-sql-kafka`` connector on the cluster.  As a stream,
+    ``max_offsets_per_trigger`` bounds each micro-batch; offsets are tracked
+    in the stream's checkpoint, so no record is skipped or read twice.
+    """
+    reader = spark.readStream if streaming else spark.read
+    reader = (
+        reader.format("kafka")
+        .option("kafka.bootstrap.servers", bootstrap_servers)
+        .option("subscribe", topic)
+        .option("startingOffsets", starting_offsets)
+    )
+    if streaming and max_offsets_per_trigger:
+        reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
+    return reader.load().select(*[f.name for f in schemas.LOG.fields])

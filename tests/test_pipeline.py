@@ -122,3 +122,61 @@ def test_fetch_attempts_stop_at_first_success(spark, sf01):
         f = fetched[data_id]
         assert f.attempts == len(rows)
         assert (f.body is not None) == rows[-1].ok
+
+
+def test_live_fetch_rounds_match_mirror(spark, sf001):
+    """A fetcher answering from the mirror table gives the mirror join's attempts."""
+    import pandas as pd
+
+    from obsflow.operators import content as C
+    from obsflow.operators.fetch import fetch_attempts_live
+
+    mirror = pd.read_parquet(f"{sf001}/mirror_files.parquet")
+    answers = {}
+    for r in mirror.itertuples():
+        ok = 200 <= r.status <= 299 and r.body is not None and r.elapsed_ms <= 10000
+        prev = answers.get(r.url)
+        if ok and (prev is None or not prev[0] or (r.elapsed_ms, bytes(r.body)) < (prev[2], prev[1])):
+            answers[r.url] = (True, bytes(r.body), r.elapsed_ms)
+        elif prev is None:
+            answers[r.url] = (False, None, r.elapsed_ms)
+
+    def make():
+        def fetch(url):
+            return answers.get(url, (False, None, None))
+
+        return fetch
+
+    p = pipeline_from_mirror(T.scan_raw_messages(spark, sf001), T.read_mirror_files(spark, sf001))
+    live = fetch_attempts_live(p.survivors, make)
+    def key(r):
+        return (r.data_id, r.attempt, r.url, r.ok, r.body)
+
+    assert sorted(map(key, live.collect())) == sorted(map(key, p.attempts.collect()))
+    fetched = C.fetch_content(p.survivors, live)
+    assert sorted((r.data_id, r.attempts, r.served_url) for r in fetched.collect()) == sorted(
+        (r.data_id, r.attempts, r.served_url) for r in p.fetched.collect()
+    )
+
+
+def test_python_decoder_matches_jvm_decoding(spark, sf001):
+    """A decoder run per Arrow batch yields the same features as the JVM path."""
+    import json as js
+
+    from pyspark.sql import functions as G
+
+    from obsflow.operators import decode as D
+    from obsflow.operators.content import OK
+
+    def decoder(body: bytes):
+        doc = js.loads(body.decode("utf-8"))
+        if not isinstance(doc, list) or not all(isinstance(f, dict) for f in doc):
+            raise ValueError("not a feature array")
+        return [js.dumps(f) for f in doc]
+
+    p = pipeline_from_mirror(T.scan_raw_messages(spark, sf001), T.read_mirror_files(spark, sf001))
+    ok = p.verified.where(G.col("outcome") == OK)
+    jvm = D.decode_reports(D.with_features(ok))
+    py = D.decode_reports(D.decode_with(ok, decoder))
+    cols = ["key", "name", "value", "units", "result_time", "coordinates"]
+    assert sorted(py.select(*cols).collect()) == sorted(jvm.select(*cols).collect())
