@@ -41,8 +41,40 @@ def filter_regex(filters: str) -> str:
     return r"(?s)\A(?:" + "|".join(alternatives) + r")\z"
 
 
+def literal_prefixes(filters: str) -> list[str] | None:
+    """Literal text every matching topic starts with, per filter; None if some filter has none."""
+    out = []
+    for raw in filters.split(","):
+        f = raw.strip()
+        if not f:
+            continue
+        literal = []
+        for lv in f.split("/"):
+            if lv in ("+", "#"):
+                break
+            literal.append(lv)
+        if not literal:
+            return None
+        out.append("/".join(literal))
+    return out
+
+
 def topic_matches(topic: Column, filters: str = DEFAULT_FILTERS) -> Column:
-    return F.coalesce(topic.rlike(filter_regex(filters)), F.lit(False))
+    """Whether the topic matches any filter.
+
+    The literal prefixes of the filters are tested first with ``startswith``,
+    which Parquet readers push down to skip row groups and files; the exact
+    level-by-level match is the regular expression.
+    """
+    exact = F.coalesce(topic.rlike(filter_regex(filters)), F.lit(False))
+    prefixes = literal_prefixes(filters)
+    if not prefixes:
+        return exact
+    pushed = topic.startswith(prefixes[0])
+    for p in prefixes[1:]:
+        pushed = pushed | topic.startswith(p)
+    # Never null: a null topic makes ``exact`` false.
+    return pushed & exact
 
 
 def centre_of(topic: Column) -> Column:
