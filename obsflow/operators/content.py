@@ -11,7 +11,7 @@ decodes, size matches (inline content), digest matches.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from obsflow.functions import codecs
@@ -63,12 +63,14 @@ def link_attempts(survivors: DataFrame, responses: DataFrame) -> DataFrame:
         "elapsed_ms",
         F.when(F.col("served"), F.col("served_body")).alias("body"),
     )
-    earlier = Window.partitionBy("data_id").orderBy("attempt").rowsBetween(Window.unboundedPreceding, -1)
-    done_before = F.coalesce(F.max("ok").over(earlier), F.lit(False))
+    # The first success per report is a map-side-combining min, and the join
+    # back is one AQE can split for a hot report; a window per report would
+    # put all of one report's links in a single task.
+    first_ok = tried.where("ok").groupBy("data_id").agg(F.min("attempt").alias("_first_ok"))
     return (
-        tried.withColumn("_done", done_before)
-        .where(~F.col("_done"))
-        .drop("_done")
+        tried.join(first_ok, "data_id", "left")
+        .where(F.col("_first_ok").isNull() | (F.col("attempt") <= F.col("_first_ok")))
+        .drop("_first_ok")
         .withColumn("host", authority(F.col("url")))
     )
 

@@ -16,6 +16,7 @@ from obsflow.functions import json as J
 from obsflow.functions.keys import stable_uuid
 from obsflow.functions.text import is_blank, payload_text
 from obsflow.functions.topics import DEFAULT_FILTERS, topic_matches
+from obsflow.session import built_once
 
 OK = "ok"
 MALFORMED = "malformed"
@@ -64,9 +65,11 @@ def parse_messages(raw: DataFrame) -> DataFrame:
     JSON value (trailing text included), ``not an object`` for other JSON
     values and ``null properties`` when ``properties`` is null or not an object.
     """
-    text = payload_text(F.col("payload"))
-    parsed = J.add_once(raw.withColumn("source_json", text), "_doc", J.parse_document(F.col("source_json")))
-    return parsed.withColumn("status", parse_status(F.col("_doc"))).withColumn(
+    text = built_once("payload-text", lambda: payload_text(F.col("payload")))
+    document = built_once("parse-source", lambda: J.parse_document(F.col("source_json")))
+    status = built_once("parse-status", lambda: parse_status(F.col("_doc")))
+    parsed = J.add_once(raw.withColumn("source_json", text), "_doc", document)
+    return parsed.withColumn("status", status).withColumn(
         "doc", F.when(F.col("status") == OK, F.col("_doc"))
     ).drop("_doc")
 

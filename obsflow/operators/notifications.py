@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from obsflow.functions import json as J
+from obsflow.session import built_once
 
 
 def canonical_links(doc: Column) -> Column:
@@ -25,27 +26,29 @@ def canonical_links(doc: Column) -> Column:
 
 def with_fields(df: DataFrame, doc: str = "doc") -> DataFrame:
     """Add the typed notification fields later stages need, read once from ``doc``."""
+    return df.withColumns(built_once(f"notification-fields-{doc}", lambda: _fields(doc)))
+
+
+def _fields(doc: str) -> dict[str, Column]:
     d = F.col(doc)
     props = J.field(d, "properties")
     content = J.field(props, "content")
     integrity = J.field(props, "integrity")
-    return df.withColumns(
-        {
-            "message_id": J.string_of(J.field(d, "id")),
-            "hrefs": canonical_links(d),
-            "pubtime_text": J.string_of(J.field(props, "pubtime")),
-            "datetime_text": J.string_of(J.field(props, "datetime")),
-            "end_datetime_text": J.string_of(J.field(props, "end_datetime")),
-            "station": J.string_of(J.field(props, "wigos_station_identifier")),
-            "content_present": content.isNotNull(),
-            "content_encoding": J.string_of(J.field(content, "encoding")),
-            "content_value": J.string_of(J.field(content, "value")),
-            "content_size": J.integer_of(J.field(content, "size")),
-            "integrity_present": integrity.isNotNull(),
-            "integrity_method": J.string_of(J.field(integrity, "method")),
-            "integrity_value": J.string_of(J.field(integrity, "value")),
-        }
-    )
+    return {
+        "message_id": J.string_of(J.field(d, "id")),
+        "hrefs": canonical_links(d),
+        "pubtime_text": J.string_of(J.field(props, "pubtime")),
+        "datetime_text": J.string_of(J.field(props, "datetime")),
+        "end_datetime_text": J.string_of(J.field(props, "end_datetime")),
+        "station": J.string_of(J.field(props, "wigos_station_identifier")),
+        "content_present": content.isNotNull(),
+        "content_encoding": J.string_of(J.field(content, "encoding")),
+        "content_value": J.string_of(J.field(content, "value")),
+        "content_size": J.integer_of(J.field(content, "size")),
+        "integrity_present": integrity.isNotNull(),
+        "integrity_method": J.string_of(J.field(integrity, "method")),
+        "integrity_value": J.string_of(J.field(integrity, "value")),
+    }
 
 
 # Columns carried from each surviving copy to the content and decode stages.

@@ -16,6 +16,7 @@ from obsflow import schemas
 from obsflow.functions import json as J
 from obsflow.functions.text import payload_text
 from obsflow.functions.timestamps import parse_iso_timestamp
+from obsflow.session import built_once
 
 
 def typed_field(doc: Column, name: str, kind: T.DataType) -> Column:
@@ -35,7 +36,9 @@ def parse_records(log: DataFrame) -> DataFrame:
     """
     doc = J.parse_object(payload_text(F.col("value")))
     staged = J.add_once(log, "_doc", doc)
-    cols = {name: typed_field(F.col("_doc"), name, kind) for name, kind in schemas.FLAT_FIELDS}
+    cols = built_once(
+        "record-fields", lambda: {name: typed_field(F.col("_doc"), name, kind) for name, kind in schemas.FLAT_FIELDS}
+    )
     return staged.withColumn("is_record", F.col("_doc").isNotNull()).withColumns(cols).drop("_doc")
 
 

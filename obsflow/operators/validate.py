@@ -29,6 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from obsflow.functions import json as J
+from obsflow.session import built_once
 
 RULES = ("V1", "V2", "V3", "V4", "V5", "V6", "V7", "V8")
 
@@ -259,7 +260,16 @@ def violations(doc: Column, data_id_generated: Column) -> Column:
     return F.array_compact(F.array(*[F.when(~ok, F.lit(name)) for name, ok in rules.items()]))
 
 
+def violations_of_notifications() -> Column:
+    """:func:`violations` over the ``doc`` and ``data_id_generated`` columns.
+
+    The rule expression has thousands of nodes and takes seconds to build
+    through the Python bridge, so it is built once per Spark context.
+    """
+    return built_once("violations", lambda: violations(F.col("doc"), F.col("data_id_generated")))
+
+
 def validate_notifications(notifications: DataFrame) -> DataFrame:
     """Add ``violations`` and ``valid`` to ingested notification rows."""
-    checked = J.add_once(notifications, "violations", violations(F.col("doc"), F.col("data_id_generated")))
+    checked = J.add_once(notifications, "violations", violations_of_notifications())
     return checked.withColumn("valid", F.size("violations") == 0)

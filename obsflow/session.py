@@ -58,6 +58,25 @@ def scratch_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
+_BUILT: dict[tuple[int, str], object] = {}
+
+
+def built_once(name: str, build):
+    """``build()`` once per Spark context and name, then the same object again.
+
+    Large column expressions (the schema rules, the typed record fields) take
+    a noticeable time to construct through the Python bridge; an unresolved
+    Column is reusable by any number of frames of the same context.
+    """
+    from pyspark import SparkContext
+
+    sc = SparkContext._active_spark_context
+    key = (id(sc._jsc) if sc is not None else 0, name)
+    if key not in _BUILT:
+        _BUILT[key] = build()
+    return _BUILT[key]
+
+
 def run_dir(spark: SparkSession, label: str) -> str:
     """A new, unique folder below the scratch folder for one run of one job."""
     return f"{scratch_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
