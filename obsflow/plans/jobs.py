@@ -335,6 +335,11 @@ def funnel_by_centre(spark: SparkSession, d: str) -> DataFrame:
     return _pipeline(spark, d).funnel_by_centre()
 
 
+def funnel_by_station(spark: SparkSession, d: str) -> DataFrame:
+    """Per reporting station: received, valid, unique, verified and record counts."""
+    return _pipeline(spark, d).funnel_by_station()
+
+
 def scan_json_log(spark: SparkSession, d: str) -> DataFrame:
     return FL.scan_json_log(FL.parse_values(_obs_log(spark, d)))
 

@@ -323,23 +323,37 @@ class Pipeline:
 
     def funnel_by_centre(self) -> DataFrame:
         """Per centre: received, valid, unique, verified and record counts."""
+        return self._funnel(
+            "centre",
+            centre_of(F.col("topic")),
+            centre_of(F.col("meta_topic")),
+            centre_of(F.col("meta_topic")),
+        )
+
+    def funnel_by_station(self) -> DataFrame:
+        """The same funnel per reporting station (the notification's station id).
+
+        Messages that never parse have no station and count under null.
+        """
+        return self._funnel("station", F.col("station"), F.col("station"), F.col("notification_wigos_id"))
 
-        def flag(df: DataFrame, topic: str, idx: int) -> DataFrame:
+    def _funnel(self, name: str, of_message, of_report, of_record) -> DataFrame:
+        def flag(df: DataFrame, key, idx: int) -> DataFrame:
             vals = [F.lit(1 if i == idx else 0).alias(n) for i, n in enumerate(_FUNNEL)]
-            return df.select(centre_of(F.col(topic)).alias("centre"), *vals)
+            return df.select(key.alias(name), *vals)
 
         verified = self.verified.where(F.col("outcome") == C.OK)
         parts = [
-            flag(self.ingested.subscribed, "topic", 0),
-            flag(self.valid, "meta_topic", 1),
-            flag(self.survivors, "meta_topic", 2),
-            flag(verified, "meta_topic", 3),
-            flag(self.observations, "meta_topic", 4),
+            flag(self.ingested.subscribed, of_message, 0),
+            flag(self.valid, of_report, 1),
+            flag(self.survivors, of_report, 2),
+            flag(verified, of_report, 3),
+            flag(self.observations, of_record, 4),
         ]
         u = parts[0]
         for p in parts[1:]:
             u = u.unionByName(p)
-        return u.groupBy("centre").agg(*[F.sum(n).cast("bigint").alias(n) for n in _FUNNEL])
+        return u.groupBy(name).agg(*[F.sum(n).cast("bigint").alias(n) for n in _FUNNEL])
 
 
 _FUNNEL = ["received", "valid", "survivors", "verified", "records"]

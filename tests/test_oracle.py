@@ -7,6 +7,7 @@ import os
 import duckdb
 import pytest
 
+from obsflow.operators import metrics_sql as MQ
 from obsflow.operators import reports_sql as Q
 from obsflow.plans import jobs
 
@@ -29,6 +30,11 @@ CASES = {
     "partition_lag": Q.PARTITION_LAG_SQL,
     "count_recent": Q.COUNT_RECENT_SQL,
     "offsets_bootstrap": Q.OFFSETS_BOOTSTRAP_SQL,
+    "filter_topics": MQ.FILTER_TOPICS_SQL,
+    "broker_throughput": MQ.BROKER_THROUGHPUT_SQL,
+    "host_failure_rates": MQ.HOST_FAILURE_RATES_SQL,
+    "download_latency": MQ.DOWNLOAD_LATENCY_SQL,
+    "cache_reliability": MQ.CACHE_RELIABILITY_SQL,
 }
 
 

@@ -180,3 +180,14 @@ def test_python_decoder_matches_jvm_decoding(spark, sf001):
     py = D.decode_reports(D.decode_with(ok, decoder))
     cols = ["key", "name", "value", "units", "result_time", "coordinates"]
     assert sorted(py.select(*cols).collect()) == sorted(jvm.select(*cols).collect())
+
+
+def test_funnels_add_up(spark, sf01):
+    p = pipeline_from_mirror(T.scan_raw_messages(spark, sf01), T.read_mirror_files(spark, sf01))
+    for f in (p.funnel_by_centre(), p.funnel_by_station()):
+        rows = f.collect()
+        assert sum(r.received for r in rows) == p.ingested.subscribed.count()
+        assert sum(r.valid for r in rows) == p.valid.count()
+        assert sum(r.survivors for r in rows) == p.survivors.count()
+        assert sum(r.records for r in rows) == p.observations.count()
+        assert all(r.received >= r.valid >= r.survivors >= r.verified for r in rows if r[0] is not None)
