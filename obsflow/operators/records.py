@@ -68,13 +68,14 @@ def parse_timestamps(log: DataFrame) -> DataFrame:
 def first_copies(log: DataFrame) -> DataFrame:
     """Drop rows whose value bytes equal those of a row at a lower (partition, offset).
 
-    Equal values meet in one hash aggregation on the value bytes; the copy
+    Equal values meet in one hash aggregation on the SHA-256 of their bytes,
+    so the shuffle carries 32 bytes per row instead of the value; the copy
     kept is the smallest (partition, offset), and ``copies`` counts them.
     Null values never repeat and are left out.
     """
     return (
         log.where(F.col("value").isNotNull())
-        .groupBy("value")
+        .groupBy(F.sha2(F.col("value"), 256).alias("_digest"))
         .agg(
             F.min(F.struct("partition", "offset")).alias("_first"),
             F.count("*").alias("copies"),
@@ -85,9 +86,3 @@ def first_copies(log: DataFrame) -> DataFrame:
 
 def dedup_log_records(log: DataFrame) -> DataFrame:
     return first_copies(log)
-
-
-def unique_log(log: DataFrame) -> DataFrame:
-    """The log without rows that repeat an earlier row's exact value."""
-    keep = first_copies(log).select("partition", "offset")
-    return log.join(keep, ["partition", "offset"], "left_semi")

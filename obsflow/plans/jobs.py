@@ -18,6 +18,7 @@ from obsflow.functions.codecs import decode_content as decode_column
 from obsflow.functions.codecs import digest
 from obsflow.operators import archive as A
 from obsflow.operators import content as C
+from obsflow.operators import decode as D
 from obsflow.operators import dedup
 from obsflow.operators import flatten as FL
 from obsflow.operators import ingest as I
@@ -293,7 +294,7 @@ def decode_reports(spark: SparkSession, d: str) -> DataFrame:
 
 
 def observation_keys(spark: SparkSession, d: str) -> DataFrame:
-    return _pipeline(spark, d).decoded.select("key", "data_id", F.col("position").alias("i"))
+    return D.observation_keys(_pipeline(spark, d).decoded)
 
 
 def observations_end_to_end(spark: SparkSession, d: str) -> DataFrame:

@@ -107,11 +107,6 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     return F.broadcast(df) if n <= max_rows else df
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so the Python side can list local folders."""
-    return path[5:] if path.startswith("file:") else path
-
-
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists, through the Hadoop file system of the session."""
     jvm = spark.sparkContext._jvm
@@ -130,15 +125,6 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory())
 
 
-def remove_own(spark: SparkSession, path: str) -> None:
-    """Delete a folder this run created itself (never a caller's path)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if fs.exists(hpath):
-        fs.delete(hpath, True)
-
-
 def write_marker(spark: SparkSession, path: str) -> None:
     """Create an empty marker file at ``path``."""
     jvm = spark.sparkContext._jvm
@@ -150,12 +136,11 @@ def write_marker(spark: SparkSession, path: str) -> None:
 __all__ = [
     "BROADCAST_MAX_ROWS",
     "broadcast_if_small",
+    "built_once",
     "build_session",
     "cut_lineage",
     "exists",
     "list_dirs",
-    "local_path",
-    "remove_own",
     "run_dir",
     "scratch_dir",
     "write_marker",
