@@ -73,7 +73,8 @@ def read_log(spark: SparkSession, tables_dir: str, name: str, streaming: bool =
 
 
 def read_offsets(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "archive_offsets", schemas.OFFSETS)
+    """The offsets table: one row per log partition, so never spread."""
+    return spark.read.schema(schemas.OFFSETS).parquet(table_path(tables_dir, "archive_offsets"))
 
 
 def read_fetch_log(spark: SparkSession, tables_dir: str) -> DataFrame:
