@@ -1,6 +1,6 @@
 """Decode: expand each verified report into one row per observation feature.
 
-The decoder contract is ``bytes -> array of GeoJSON features``.  JSON content
+A decoder maps ``bytes -> array of GeoJSON features``.  JSON content
 (the form the caches serve here) is decoded in the JVM: parse once, check
 that it is an array of objects, ``posexplode``.  The position from
 ``posexplode`` is the feature's index within its own report, so keys

@@ -60,18 +60,20 @@ def _rows(rows):
     return sorted(tuple(_norm(x) for x in r) for r in rows)
 
 
-@pytest.fixture(scope="module")
-def duck(sf01):
+def _duck(folder):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(sf01, t)}.parquet')")
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(folder, t)}.parquet')")
     return con
 
 
+@pytest.mark.parametrize("which", ["sf01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_job_matches_reference_sql(spark, sf01, duck, name):
-    got = getattr(jobs, name)(spark, sf01)
+def test_job_matches_reference_sql(spark, request, which, name):
+    folder = request.getfixturevalue(which)
+    duck = _duck(folder)
+    got = getattr(jobs, name)(spark, folder)
     want = duck.execute(CASES[name]).fetchall()
     assert len(got.columns) == len(duck.description)
     assert _rows(got.collect()) == _rows(want)
