@@ -134,6 +134,9 @@ class Pipeline:
     # default, and a recovery point), "persist" (executor memory and disk,
     # released by ``release``) or "none" (recomputed by every output).
     materialize: str = "checkpoint"
+    # Keep the verified reports as well: worth it when several outputs
+    # (records, dead letters, counters, funnels) are read from one run.
+    keep_verified: bool = True
 
     def _keep(self, df: DataFrame) -> DataFrame:
         if self.materialize == "checkpoint":
@@ -215,7 +218,8 @@ class Pipeline:
 
     @cached_property
     def verified(self) -> DataFrame:
-        return self._keep(C.verify_content(self.fetched))
+        checked = C.verify_content(self.fetched)
+        return self._keep(checked) if self.keep_verified else checked
 
     @cached_property
     def with_features(self) -> DataFrame:

@@ -127,3 +127,13 @@ def test_broker_windows(spark, sf001):
 
 def test_spread_keeps_rows(spark, sf001):
     assert T.scan_raw_messages(spark, sf001).count() == spark.read.parquet(f"{sf001}/raw_messages.parquet").count()
+
+
+def test_stream_counters_per_batch_sum_to_batch_run(spark, sf001):
+    root = run_dir(spark, "t-stream-counters")
+    raw = T.scan_raw_messages(spark, sf001, streaming=True)
+    responses = mirror_by_url(T.read_mirror_files(spark, sf001))
+    S.stream_observations(raw, responses, f"{root}/out", f"{root}/ck").awaitTermination()
+    streamed = {(r.stage, r.metric): r.n for r in spark.read.parquet(f"{root}/out/counters").groupBy("stage", "metric").sum("n").withColumnRenamed("sum(n)", "n").collect()}
+    batch = {(r.stage, r.metric): r.n for r in jobs.stage_counters(spark, sf001).collect()}
+    assert streamed == batch
