@@ -79,7 +79,12 @@ def as_object(v: Column) -> Column:
 
 
 def is_object(v: Column) -> Column:
-    return F.coalesce(as_object(v).isNotNull() & ~is_json_null(v), F.lit(False))
+    """Whether the value is a JSON object (JSON null is not).
+
+    Casting to an empty struct succeeds exactly for objects and copies no
+    field, unlike a cast to a map or ``schema_of_variant``.
+    """
+    return F.coalesce(F.try_variant_get(v, "$", "struct<>").isNotNull(), F.lit(False))
 
 
 def as_array(v: Column) -> Column:
