@@ -28,7 +28,7 @@ from obsflow.functions.text import is_blank
 from obsflow.operators.ingest import OK, Ingested, attach_meta, backfill_data_id, filter_topics, parse_messages
 from obsflow.operators.notifications import with_fields
 from obsflow.operators.validate import validate_notifications
-from obsflow.session import cut_lineage
+from obsflow.session import as_table, cut_lineage
 from obsflow.sinks.dead_letters import union_dead_letters
 
 OBSERVATION_COLUMNS = [
@@ -130,15 +130,18 @@ class Pipeline:
     filters: str = DEFAULT_FILTERS
     require_altitude: bool = True
     # How the parsed messages and the verified reports are kept for the many
-    # outputs read from them: "checkpoint" (reliable checkpoint folder; the
-    # default, and a recovery point), "persist" (executor memory and disk,
-    # released by ``release``) or "none" (recomputed by every output).
-    materialize: str = "checkpoint"
+    # outputs read from them: "table" (Parquet in the shared scratch folder;
+    # the default, a recovery point that readers can prune), "checkpoint"
+    # (reliable RDD checkpoint), "persist" (executor memory and disk, released
+    # by ``release``) or "none" (recomputed by every output).
+    materialize: str = "table"
     # Keep the verified reports as well: worth it when several outputs
     # (records, dead letters, counters, funnels) are read from one run.
     keep_verified: bool = True
 
-    def _keep(self, df: DataFrame) -> DataFrame:
+    def _keep(self, df: DataFrame, label: str) -> DataFrame:
+        if self.materialize == "table":
+            return as_table(df, label)
         if self.materialize == "checkpoint":
             return cut_lineage(df)
         if self.materialize == "persist":
@@ -184,7 +187,7 @@ class Pipeline:
         # later stages describe a rejected report by its typed fields.
         staged = checked.drop("doc", "payload").withColumn("kind", kind)
         staged = staged.withColumn("source_json", F.when(F.col("kind") != "valid", F.col("source_json")))
-        return self._keep(staged)
+        return self._keep(staged, "staged-messages")
 
     @cached_property
     def ingested(self) -> Ingested:
@@ -219,7 +222,7 @@ class Pipeline:
     @cached_property
     def verified(self) -> DataFrame:
         checked = C.verify_content(self.fetched)
-        return self._keep(checked) if self.keep_verified else checked
+        return self._keep(checked, "verified-reports") if self.keep_verified else checked
 
     @cached_property
     def with_features(self) -> DataFrame:

@@ -97,6 +97,19 @@ def cut_lineage(df: DataFrame) -> DataFrame:
         kept.unpersist()
 
 
+def as_table(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` as a Parquet table in a new folder of the scratch folder and read it back.
+
+    One job materialises the frame; readers then prune columns and push
+    filters into the files, which an RDD checkpoint cannot do.  The folder is
+    on the shared storage of ``spark.checkpoint.dir``, so it survives the
+    loss of any executor.
+    """
+    path = run_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Hint a broadcast only after counting that ``df`` is within ``max_rows``.
 
@@ -135,6 +148,7 @@ def write_marker(spark: SparkSession, path: str) -> None:
 
 __all__ = [
     "BROADCAST_MAX_ROWS",
+    "as_table",
     "broadcast_if_small",
     "built_once",
     "build_session",
