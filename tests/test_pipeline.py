@@ -191,3 +191,17 @@ def test_funnels_add_up(spark, sf01):
         assert sum(r.survivors for r in rows) == p.survivors.count()
         assert sum(r.records for r in rows) == p.observations.count()
         assert all(r.received >= r.valid >= r.survivors >= r.verified for r in rows if r[0] is not None)
+
+
+def test_materialize_modes_agree(spark, sf001):
+    raw = T.scan_raw_messages(spark, sf001)
+    mirror = T.read_mirror_files(spark, sf001)
+    outs = {}
+    for mode in ("table", "checkpoint", "none"):
+        p = pipeline_from_mirror(raw, mirror, materialize=mode)
+        outs[mode] = (
+            sorted(p.observations.collect()),
+            sorted(p.stage_counters().collect()),
+            sorted((r.stage, r.reason, r.partition, r.offset) for r in p.dead_letters().collect()),
+        )
+    assert outs["table"] == outs["checkpoint"] == outs["none"]
