@@ -52,9 +52,9 @@ def _raw(spark: SparkSession, d: str) -> DataFrame:
     return T.scan_raw_messages(spark, d)
 
 
-def _pipeline(spark: SparkSession, d: str, many_outputs: bool = False) -> Pipeline:
-    """The chain over the folder's messages; ``many_outputs`` keeps verified reports too."""
-    return pipeline_from_mirror(_raw(spark, d), T.read_mirror_files(spark, d), keep_verified=many_outputs)
+def _pipeline(spark: SparkSession, d: str) -> Pipeline:
+    """The chain over the folder's messages, with the mirror table standing in for the caches."""
+    return pipeline_from_mirror(_raw(spark, d), T.read_mirror_files(spark, d))
 
 
 def _notifications(spark: SparkSession, d: str) -> DataFrame:
@@ -316,12 +316,12 @@ def station_property_summary(spark: SparkSession, d: str) -> DataFrame:
 def dead_letters(spark: SparkSession, d: str) -> DataFrame:
     """All dead letters, written by stage below the scratch folder and read back."""
     target = run_dir(spark, "dead-letters")
-    write_dead_letters(_pipeline(spark, d, many_outputs=True).dead_letters(), target)
+    write_dead_letters(_pipeline(spark, d).dead_letters(), target)
     return spark.read.schema(schemas.DEAD_LETTER).json(target).select(*[f.name for f in schemas.DEAD_LETTER.fields])
 
 
 def dead_letter_summary(spark: SparkSession, d: str) -> DataFrame:
-    dl = _pipeline(spark, d, many_outputs=True).dead_letters()
+    dl = _pipeline(spark, d).dead_letters()
     return (
         dl.groupBy("stage", "reason")
         .agg(F.count("*").alias("n"), F.min(F.struct("partition", "offset")).alias("_first"))
@@ -330,16 +330,16 @@ def dead_letter_summary(spark: SparkSession, d: str) -> DataFrame:
 
 
 def stage_counters(spark: SparkSession, d: str) -> DataFrame:
-    return _pipeline(spark, d, many_outputs=True).stage_counters()
+    return _pipeline(spark, d).stage_counters()
 
 
 def funnel_by_centre(spark: SparkSession, d: str) -> DataFrame:
-    return _pipeline(spark, d, many_outputs=True).funnel_by_centre()
+    return _pipeline(spark, d).funnel_by_centre()
 
 
 def funnel_by_station(spark: SparkSession, d: str) -> DataFrame:
     """Per reporting station: received, valid, unique, verified and record counts."""
-    return _pipeline(spark, d, many_outputs=True).funnel_by_station()
+    return _pipeline(spark, d).funnel_by_station()
 
 
 def scan_json_log(spark: SparkSession, d: str) -> DataFrame:

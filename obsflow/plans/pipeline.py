@@ -137,8 +137,8 @@ class Pipeline:
     # exceeds TABLE_MIN_BYTES, else a checkpoint), "persist" (executor memory
     # and disk, released by ``release``) or "none" (recomputed by every output).
     materialize: str = "auto"
-    # Keep the verified reports as well: worth it when several outputs
-    # (records, dead letters, counters, funnels) are read from one run.
+    # Keep the verified reports as well; several outputs (records, dead
+    # letters, counters, funnels) and both failover branches read them.
     keep_verified: bool = True
 
     def _mode(self) -> str:
