@@ -3,7 +3,7 @@
 Inline content is decoded in place.  Reports with links only try their
 sorted cache links in order until one serves the file.  Against a mirror
 table (what the caches returned per URL) the failover is a join on URL plus
-one window per report; a live HTTP fetcher plugs in through
+a per-report minimum of the first served link; a live HTTP fetcher plugs in through
 :mod:`obsflow.operators.fetch` and produces the same attempt rows.
 Verification checks, in order: integrity present, method supported, content
 decodes, size matches (inline content), digest matches.
