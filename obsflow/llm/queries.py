@@ -12,11 +12,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from obsflow.llm import divergence, packing, sharding, simhash
+from obsflow.llm import bit_sliced, byte_pairs, divergence, packing, sharding, simhash
+from obsflow.llm.token_files import read_token_files, write_token_files
+from obsflow.session import run_dir
 from obsflow.sources.tables import table_path
 
 SHARDS = 40
 WORD_END_ID = 2
+BYTE_END_ID = 0
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -52,3 +55,23 @@ def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     return simhash.simhash_groups(table(spark, tables_dir, "documents"), shingle=3, radius=3, seed=42)
+
+
+def token_file_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all documents as token-id files, read them back, and give each document's place and checksum."""
+    path = run_dir(spark, "token-files")
+    write_token_files(table(spark, tables_dir, "documents"), path, tokenizer_file("byte_bpe_50k.json"), BYTE_END_ID)
+    return read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def byte_pair_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Encode and decode every document with the byte-level vocabulary; digests of both."""
+    ranks = tokenizer_file("byte_bpe_50k.tiktoken")
+    both = byte_pairs.decode_ids(byte_pairs.encode_texts(table(spark, tables_dir, "documents"), ranks), ranks)
+    return both.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five best inner products of every fiftieth vector against all others."""
+    vectors = table(spark, tables_dir, "embeddings")
+    return bit_sliced.top_inner_products(vectors, vectors.where("vec_id % 50 = 0"), k=5, scale=256)
