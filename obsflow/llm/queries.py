@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from obsflow.llm import bit_sliced, byte_pairs, divergence, packing, sharding, simhash
+from obsflow.llm import bit_sliced, byte_pairs, co_training, divergence, packing, sharding, simhash
 from obsflow.llm.token_files import read_token_files, write_token_files
 from obsflow.session import run_dir
 from obsflow.sources.tables import table_path
@@ -75,3 +75,14 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five best inner products of every fiftieth vector against all others."""
     vectors = table(spark, tables_dir, "embeddings")
     return bit_sliced.top_inner_products(vectors, vectors.where("vec_id % 50 = 0"), k=5, scale=256)
+
+
+def good_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Labels for the quality classifier: a good document is of quality and not toxic."""
+    good = (F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) == 0)
+    return table(spark, tables_dir, "labels").select("doc_id", good.cast("int").alias("label"))
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Probability of every document to be good, from co-trained text and metadata views."""
+    return co_training.classify_quality(table(spark, tables_dir, "documents"), good_labels(spark, tables_dir))
