@@ -168,7 +168,7 @@ def classify_quality(
     id_col: str = "doc_id",
     text_col: str = "text",
     metadata_cols: tuple[str, ...] = ("lang", "source"),
-    threshold: float = 0.5,
+    threshold: float = 0.3,
     max_labelled: int = MAX_LABELLED,
     max_unlabelled: int = MAX_UNLABELLED,
 ) -> DataFrame:

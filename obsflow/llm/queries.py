@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from obsflow.llm import bit_sliced, byte_pairs, co_training, divergence, packing, sharding, simhash
+from obsflow.llm import bit_sliced, byte_pairs, co_training, divergence, packing, repeats, sharding, simhash
 from obsflow.llm.token_files import read_token_files, write_token_files
 from obsflow.session import run_dir
 from obsflow.sources.tables import table_path
@@ -86,3 +86,9 @@ def good_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Probability of every document to be good, from co-trained text and metadata views."""
     return co_training.classify_quality(table(spark, tables_dir, "documents"), good_labels(spark, tables_dir))
+
+
+def repeats_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without 100-byte strings that occur earlier in the corpus."""
+    left = repeats.remove_repeats(table(spark, tables_dir, "documents"), length=100)
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
