@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from obsflow.llm import bit_sliced, byte_pairs, co_training, divergence, packing, repeats, sharding, simhash
+from obsflow.llm import bit_sliced, byte_pairs, co_training, divergence, packing, repeats, sharding, simhash, wrappers
 from obsflow.llm.token_files import read_token_files, write_token_files
 from obsflow.session import run_dir
 from obsflow.sources.tables import table_path
@@ -92,3 +92,9 @@ def repeats_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of every document without 100-byte strings that occur earlier in the corpus."""
     left = repeats.remove_repeats(table(spark, tables_dir, "documents"), length=100)
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every page and its length in characters."""
+    texts = wrappers.extract_main_text(table(spark, tables_dir, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))

@@ -20,12 +20,13 @@ All that is not the first occurrence of its string is removed.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from obsflow.llm.deep_shallow import common_prefixes, sort_order
 from obsflow.llm.tokens import slices
@@ -198,7 +199,7 @@ def _remove(length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for doc_id, text, found, first in zip(*(c.to_pylist() for c in batch.columns)):
+            for doc_id, text, found, first in zip(*(c.to_pylist() for c in batch.columns[:4])):
                 data = (text or "").encode("utf-8")
                 removed, spans = 0, 0
                 kept = data
@@ -219,21 +220,24 @@ def _remove(length: int):
                 rows.append((doc_id, len(data), removed, spans, kept))
             columns = list(zip(*rows)) or [[] for _ in range(5)]
             types = [pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary()]
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
+            results = [pa.array(c, t) for c, t in zip(columns, types)]
+            yield pa.RecordBatch.from_arrays([*results, *batch.columns[4:]], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept", *batch.schema.names[4:]])
 
     return run
 
 
-def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 100) -> DataFrame:
+def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 100, carry: Sequence[str] = ()) -> DataFrame:
     """``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` and ``kept`` (the bytes left) of every row.
 
     A byte goes if a string of ``length`` bytes over it also starts earlier in
     the corpus as given; overlaps count, and no string runs from one document
     into the next.  A null text is an empty one.  Rows with one id are one
     document and must hold one text; repeated rows get the same result, and
-    rows without an id are left whole.
+    rows without an id are left whole.  The columns ``carry`` come along as
+    fields of the column ``row``.
     """
-    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
+    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"), *([F.struct(*carry).alias("row")] if carry else []))
+    texts = rows.select("doc_id", "text")
     anchors = texts.where("doc_id is not null").mapInArrow(_find_anchors(length), "gram long, doc_id long, start long, shape int")
     repeated = anchors.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1").select("gram")
     found = anchors.join(repeated, "gram").groupBy("doc_id").agg(F.collect_set(F.struct("gram", "start", "shape")).alias("found"))
@@ -254,4 +258,6 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     firsts = dealt.mapInArrow(_sort_pieces(length), "doc_id long, start long, n long")
     firsts = firsts.groupBy("doc_id").agg(F.collect_list(F.struct("start", "n")).alias("first"))
     marked = found.join(firsts, "doc_id", "left")
-    return texts.join(marked, "doc_id", "left").mapInArrow(_remove(length), "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    schema = StructType.fromDDL("doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    joined = rows.join(marked, "doc_id", "left").select("doc_id", "text", "found", "first", *rows.columns[2:])
+    return joined.mapInArrow(_remove(length), StructType(schema.fields + rows.schema.fields[2:]))

@@ -191,11 +191,11 @@ def simhash_groups(
 
 
 def one_of_each_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **settings: int) -> DataFrame:
-    """The rows of ``docs`` without near-duplicates: of each group the one with the smallest id stays.
+    """The rows of ``docs`` without near-duplicates: of each group the document with the smallest id stays.
 
-    Where several rows carry that id, one of them stays; a group whose rows
-    all lack an id is dropped but for none, as nothing names its member.
+    Of repeated rows one stays.  Rows without an id stay, as nothing tells
+    which of them would be the one to keep.
     """
     groups = simhash_groups(docs, id_col, text_col, **settings)
     first = groups.where("doc_id = component_id").select(F.col("doc_id").alias(id_col)).distinct()
-    return docs.join(first, id_col, "left_semi").dropDuplicates([id_col])
+    return docs.join(first, id_col, "left_semi").dropDuplicates([id_col]).unionByName(docs.where(F.col(id_col).isNull()))
