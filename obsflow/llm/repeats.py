@@ -8,9 +8,10 @@ can be:
 1. Every string of ``length`` bytes has an anchor, the position of the least
    hash among its ``GRAM``-byte strings.  Equal strings have equal anchors, so
    only anchors whose hash occurs twice matter.
-2. Neighbouring strings with one anchor form a piece.  Equal pieces are summed
-   up by their first occurrence before anything is sorted.
-3. What follows each anchor, and what comes before it backwards, is put in order
+2. Neighbouring strings with one anchor form a piece.  Equal pieces, told by a
+   64-bit hash, are summed up by their first occurrence.  Where all pieces of an
+   anchor hash are equal, that settles them.
+3. The others are sorted.  What follows each anchor, and what comes before it backwards, is put in order
    by deep-shallow sorting.  Two strings are equal when both sides agree far
    enough, which the common prefixes of neighbours in the two orders tell.
 
@@ -20,19 +21,20 @@ All that is not the first occurrence of its string is removed.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from obsflow.llm.deep_shallow import common_prefixes, sort_order
 from obsflow.llm.tokens import slices
-from obsflow.session import as_table
 
-GRAM = 32
+GRAM = 24
 # Different pieces of one anchor that are sorted together; beyond it each string goes by its own hash.
 PIECES_PER_ANCHOR = 2000
 # Bytes of text, and pieces, handled in one go.
@@ -113,21 +115,19 @@ def _find_anchors(length: int):
     return run
 
 
-def _cut_pieces(length: int):
-    """For documents with their repeated anchors: a row with the bytes of each piece."""
+def _read_pieces(length: int, column: str, value: Callable[[bytes], bytes | int]):
+    """For documents with a list of pieces: those, each with ``value`` of its bytes as ``column``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, 1, SLICE_BYTES):
-                rows: list[list] = [[], [], [], [], []]
-                for doc_id, text, found in zip(*(c.to_pylist() for c in part.columns)):
-                    data = text.encode("utf-8")
-                    for f in found:
-                        start, shape = f["start"], f["shape"]
-                        for column, value in zip(rows, (f["gram"], shape, data[start : start + length - 1 + (shape >> 16)], doc_id, start)):
-                            column.append(value)
-                types = [pa.int64(), pa.int32(), pa.binary(), pa.int64(), pa.int64()]
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(rows, types)], ["gram", "shape", "piece", "doc_id", "start"])
+            for part in slices(batch, 0, SLICE_BYTES):
+                texts, lists = part.column(0).to_pylist(), part.column(1)
+                pieces = lists.flatten()
+                ends = pieces.field("start").to_numpy() + (pieces.field("shape").to_numpy() >> 16) + length - 1
+                of = pc.list_parent_indices(lists).to_pylist()
+                data = [text.encode("utf-8") for text in texts]
+                values = [value(data[i][start:end]) for i, start, end in zip(of, pieces.field("start").to_pylist(), ends.tolist())]
+                yield pa.RecordBatch.from_arrays([*pieces.flatten(), pa.array(values)], [*(f.name for f in pieces.type), column])
 
     return run
 
@@ -236,28 +236,56 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     rows without an id are left whole.  The columns ``carry`` come along as
     fields of the column ``row``.
     """
-    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"), *([F.struct(*carry).alias("row")] if carry else []))
-    texts = rows.select("doc_id", "text")
-    anchors = texts.where("doc_id is not null").mapInArrow(_find_anchors(length), "gram long, doc_id long, start long, shape int")
+    # Columns that already have their name and type are taken as they are: an alias would hide that the
+    # texts are shuffled alike for all three joins below, which then share one exchange.
+    doc_id = F.col(id_col) if (id_col, "bigint") in docs.dtypes and id_col == "doc_id" else F.col(id_col).cast("long").alias("doc_id")
+    text = F.col(text_col) if text_col == "text" else F.col(text_col).alias("text")
+    rows = docs.select(doc_id, text, *([F.struct(*carry).alias("row")] if carry else []))
+    named = rows.where("doc_id is not null")
+    texts = named.select("doc_id", "text")
+
+    anchors = texts.mapInArrow(_find_anchors(length), "gram long, doc_id long, start long, shape int")
     repeated = anchors.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1").select("gram")
-    found = anchors.join(repeated, "gram").groupBy("doc_id").agg(F.collect_set(F.struct("gram", "start", "shape")).alias("found"))
-    found = as_table(found, "repeats-found")
-
-    occurrence = F.min(F.struct("doc_id", "start")).alias("first")
-    pieces = texts.join(found, "doc_id").mapInArrow(_cut_pieces(length), "gram long, shape int, piece binary, doc_id long, start long")
-    pieces = as_table(pieces.groupBy("gram", "shape", "piece").agg(occurrence).select("gram", "shape", "piece", "first.*"), "repeats-pieces")
-    crowded = pieces.groupBy("gram").agg(F.count("*").alias("n")).where(F.col("n") > PIECES_PER_ANCHOR).select("gram")
-    single = F.expr(f"substring(piece, i + 1, {length})")
-    alone = (
-        pieces.join(crowded, "gram")
-        .withColumn("i", F.explode(F.expr("sequence(0, shiftright(shape, 16) - 1)")))
-        .select(F.xxhash64(single).alias("gram"), F.expr("(1 << 16) + (shape & 65535) - i").cast("int").alias("shape"), single.alias("piece"), "doc_id", (F.col("start") + F.col("i")).alias("start"))
-        .groupBy("gram", "shape", "piece").agg(occurrence).select("gram", "shape", "piece", "first.*")
+    found = anchors.join(repeated, "gram").groupBy("doc_id").agg(F.collect_set(F.struct("gram", "doc_id", "start", "shape")).alias("found"))
+
+    hashed = texts.join(found, "doc_id").select("text", "found").mapInArrow(
+        _read_pieces(length, "piece", lambda data: xxhash.xxh64_intdigest(data) - (1 << 63)), "gram long, doc_id long, start long, shape int, piece long"
+    ).where("gram is not null")
+    distinct = hashed.groupBy("gram", "piece").agg(F.min(F.struct("doc_id", "start", "shape")).alias("first")).select("gram", "first.*")
+    per_gram = distinct.groupBy("gram").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "start", "shape")).alias("only"))
+    settled = per_gram.where("n = 1").select("only.doc_id", "only.start", F.shiftright("only.shape", 16).cast("long").alias("n"))
+
+    # The second condition always holds, as does the one on gram above; they let both uses of per_gram share their exchanges.
+    several = per_gram.where("n > 1 and only.doc_id is not null").select("gram", "n")
+    mixed = distinct.join(several, "gram").withColumn("crowded", F.col("n") > PIECES_PER_ANCHOR)
+    mixed = mixed.groupBy("doc_id").agg(F.collect_list(F.struct("gram", "doc_id", "start", "shape", "crowded")).alias("mixed"))
+    pieces = texts.join(mixed, "doc_id").select("text", "mixed").mapInArrow(
+        _read_pieces(length, "piece", bytes), "gram long, doc_id long, start long, shape int, crowded boolean, piece binary"
     )
-    dealt = pieces.join(crowded, "gram", "left_anti").unionByName(alone).repartition("gram").sortWithinPartitions("gram")
-    firsts = dealt.mapInArrow(_sort_pieces(length), "doc_id long, start long, n long")
+    firsts = settled.unionByName(_by_hash(pieces, length).mapInArrow(_sort_pieces(length), "doc_id long, start long, n long"))
     firsts = firsts.groupBy("doc_id").agg(F.collect_list(F.struct("start", "n")).alias("first"))
-    marked = found.join(firsts, "doc_id", "left")
+
+    joined = named.join(found, "doc_id", "left").join(firsts, "doc_id", "left").unionByName(rows.where("doc_id is null"), allowMissingColumns=True)
     schema = StructType.fromDDL("doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
-    joined = rows.join(marked, "doc_id", "left").select("doc_id", "text", "found", "first", *rows.columns[2:])
-    return joined.mapInArrow(_remove(length), StructType(schema.fields + rows.schema.fields[2:]))
+    ordered = joined.select("doc_id", "text", "found", "first", *rows.columns[2:])
+    return ordered.mapInArrow(_remove(length), StructType(schema.fields + rows.schema.fields[2:]))
+
+
+def _by_hash(pieces: DataFrame, length: int) -> DataFrame:
+    """Distinct pieces with their first occurrence, those of one anchor hash together and in order.
+
+    Pieces of a crowded hash are cut into their single strings, which go by
+    their own hash, so that a common line does not bring all its surroundings
+    to one task.
+    """
+    places = F.when(F.col("crowded"), F.sequence(F.lit(0), F.shiftright("shape", 16) - 1)).otherwise(F.array(F.lit(0)))
+    single = F.substring(F.col("piece"), F.col("i") + 1, F.lit(length))
+    alone = F.col("crowded")
+    cut = pieces.withColumn("i", F.explode(places)).select(
+        F.when(alone, F.xxhash64(single)).otherwise(F.col("gram")).alias("gram"),
+        F.when(alone, (1 << 16) + F.col("shape").bitwiseAND(0xFFFF) - F.col("i")).otherwise(F.col("shape")).alias("shape"),
+        F.when(alone, single).otherwise(F.col("piece")).alias("piece"),
+        F.struct("doc_id", (F.col("start") + F.col("i")).alias("start")).alias("at"),
+    )
+    first = cut.groupBy("gram", "shape", "piece").agg(F.min("at").alias("at")).select("gram", "shape", "piece", "at.*")
+    return first.repartition("gram").sortWithinPartitions("gram")
