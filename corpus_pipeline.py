@@ -34,13 +34,13 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents without 100-byte strings that occur earlier in the corpus.
 
-    What is left of a character that was removed in part goes too.
+    Where a removed string ends within a character, the rest of that goes too.
     """
-    left = repeats.remove_repeats(docs, length=100, carry=docs.columns)
-    valid, broken = F.make_valid_utf8(F.col("kept").cast("string")), F.lit("\ufffd")
-    text = F.when(F.contains(F.col("row.text"), broken), valid).otherwise(F.replace(valid, broken, F.lit("")))
-    cut = left.select("row.*", F.when(F.col("n_removed") > 0, text).otherwise(F.col("row.text")).alias("_left"))
-    return cut.withColumns({"text": F.col("_left"), "n_chars": F.length("_left").cast("long")}).select(docs.columns)
+    others = [c for c in docs.columns if c not in ("text", "n_chars")]
+    left = repeats.remove_repeats(docs, length=100, carry=others)
+    text = F.col("kept").cast("string")
+    whole = F.when(F.is_valid_utf8(text), text).otherwise(F.replace(F.make_valid_utf8(text), F.lit("\ufffd"), F.lit("")))
+    return left.select("row.*", whole.alias("text")).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
 def training_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
