@@ -18,9 +18,6 @@ from pyspark.sql import types as T
 
 SUPPORTED_METHODS = ("sha256", "sha384", "sha512", "sha3-256", "sha3-384", "sha3-512")
 
-# Largest gunzipped body accepted; inline content is declared at most 4096 bytes.
-MAX_GUNZIP_BYTES = 1 << 20
-
 # Standard base64: groups of four, then an optional tail of two or three
 # characters with optional padding.  Nothing else, not even white space.
 _BASE64 = r"\A(?:[A-Za-z0-9+/]{4})*(?:[A-Za-z0-9+/]{2}(?:==)?|[A-Za-z0-9+/]{3}=?)?\z"
@@ -41,12 +38,16 @@ def _gunzip(data: pd.Series) -> pd.Series:
     def one(b):
         if b is None:
             return None
+        out, rest = [], bytes(b)
         try:
-            d = zlib.decompressobj(16 + zlib.MAX_WBITS)
-            out = d.decompress(bytes(b), MAX_GUNZIP_BYTES + 1)
-            if len(out) > MAX_GUNZIP_BYTES or not d.eof or d.unused_data:
-                return None
-            return out
+            while True:
+                member = zlib.decompressobj(16 + zlib.MAX_WBITS)
+                out.append(member.decompress(rest))
+                rest = member.unused_data
+                if not member.eof:
+                    return None
+                if not rest:
+                    return b"".join(out)
         except zlib.error:
             return None
 
@@ -54,7 +55,7 @@ def _gunzip(data: pd.Series) -> pd.Series:
 
 
 def gunzip(data: Column) -> Column:
-    """Decompress one gzip member; null when invalid or over the size cap."""
+    """Decompress all gzip members; null when anything is invalid or cut off."""
     return _gunzip(data)
 
 

@@ -107,6 +107,8 @@ def decode_with(verified: DataFrame, decoder: Callable[[bytes], list[str]]) -> D
                 try:
                     feats = list(decoder(bytes(body))) if body is not None else None
                     out.append(None if feats is None else "[" + ",".join(feats) + "]")
+                except ImportError:  # a missing package is no fault of the report
+                    raise
                 except Exception:
                     out.append(None)
             yield pd.DataFrame({"data_id": pdf["data_id"], "features_json": out})

@@ -88,9 +88,10 @@ def dedup_scoped(valid: DataFrame, scope: Sequence[str | Column]) -> DataFrame:
     """De-duplicate separately within each value of the scope columns.
 
     Null scope values form their own group; ``scope_value`` joins the values
-    with ``|``, nulls written as empty text.
+    with ``|``, nulls written as empty text.  Without scope columns all rows are
+    one group.
     """
-    s = survivors(valid, scope)
+    s = survivors(valid, scope) if scope else survivors(valid).withColumn("scope_value", F.lit(""))
     return s.select("scope_value", "data_id", "partition", "offset", "cache_links")
 
 

@@ -30,7 +30,6 @@ from obsflow.functions.urls import authority
 from obsflow.session import cut_lineage
 
 TIMEOUT_S = 10.0
-MAX_BYTES = 16 << 20
 THREADS_PER_TASK = 8
 
 # fetch(url) -> (ok, body or None, elapsed_ms or None)
@@ -49,12 +48,13 @@ RESULT = T.StructType(
 
 
 def http_fetcher(
-    timeout_s: float = TIMEOUT_S, max_bytes: int = MAX_BYTES, allowed_hosts: Iterable[str] | None = None
+    timeout_s: float = TIMEOUT_S, max_bytes: int | None = None, allowed_hosts: Iterable[str] | None = None
 ) -> Callable[[], Fetcher]:
     """A factory of HTTP fetchers, one per task, each with its own session.
 
     A response counts as served when its status is 2xx and its body arrives
-    within the timeout and the size cap; anything else is a failed link.
+    within the timeout and, if given, ``max_bytes``; anything else is a failed
+    link.
     """
     allowed = set(allowed_hosts) if allowed_hosts else None
 
@@ -73,7 +73,7 @@ def http_fetcher(
                     chunks, size = [], 0
                     for chunk in resp.iter_content(65536):
                         size += len(chunk)
-                        if size > max_bytes or time.monotonic() - start > timeout_s:
+                        if (max_bytes is not None and size > max_bytes) or time.monotonic() - start > timeout_s:
                             return False, None, (time.monotonic() - start) * 1000
                         chunks.append(chunk)
                     elapsed = (time.monotonic() - start) * 1000

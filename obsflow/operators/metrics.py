@@ -61,7 +61,7 @@ def cache_host(attempts: DataFrame) -> DataFrame:
     return attempts.select("data_id", "attempt", "url", authority(F.col("url")).alias("authority"))
 
 
-def broker_throughput(raw: DataFrame, duration: str = "60 seconds", seconds: float = 60.0) -> DataFrame:
+def broker_throughput(raw: DataFrame, duration: str = "60 seconds") -> DataFrame:
     """Messages per broker in epoch-aligned tumbling windows of receive time."""
     return (
         raw.groupBy("broker", F.window("received_at", duration).alias("w"))
@@ -71,7 +71,7 @@ def broker_throughput(raw: DataFrame, duration: str = "60 seconds", seconds: flo
             F.col("w.start").alias("window_start"),
             F.col("w.end").alias("window_end"),
             "n",
-            (F.col("n") / F.lit(float(seconds))).alias("per_sec"),
+            (F.col("n") * 1e6 / (F.unix_micros("w.end") - F.unix_micros("w.start"))).alias("per_sec"),
         )
     )
 

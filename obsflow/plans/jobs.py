@@ -393,7 +393,7 @@ def offsets_advance(spark: SparkSession, d: str) -> DataFrame:
 
 def count_recent(spark: SparkSession, d: str) -> DataFrame:
     log = _log(spark, d)
-    return A.count_recent(log, str(_latest_log_time(log)))
+    return A.count_recent(log, F.lit(_latest_log_time(log)))
 
 
 def partition_lag(spark: SparkSession, d: str) -> DataFrame:

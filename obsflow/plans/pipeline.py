@@ -130,24 +130,18 @@ class Pipeline:
     filters: str = DEFAULT_FILTERS
     require_altitude: bool = True
     # How the parsed messages and the verified reports are kept for the many
-    # outputs read from them: "table" (compressed Parquet in the shared
-    # scratch folder, which readers can prune to the columns they need),
-    # "checkpoint" (reliable RDD checkpoint: whole uncompressed rows, but one
-    # job cheaper on small inputs), "auto" (the default: a table once the input
-    # exceeds TABLE_MIN_BYTES, else a checkpoint), "persist" (executor memory
-    # and disk, released by ``release``) or "none" (recomputed by every output).
-    materialize: str = "auto"
+    # outputs read from them: "table" (the default: compressed Parquet in the
+    # shared scratch folder, which readers can prune to the columns they need),
+    # "checkpoint" (reliable RDD checkpoint of whole rows), "persist" (executor
+    # memory and disk, released by ``release``) or "none" (recomputed by every
+    # output).
+    materialize: str = "table"
     # Keep the verified reports as well; several outputs (records, dead
     # letters, counters, funnels) and both failover branches read them.
     keep_verified: bool = True
 
-    def _mode(self) -> str:
-        if self.materialize != "auto":
-            return self.materialize
-        return "table" if estimated_bytes(self.raw) >= TABLE_MIN_BYTES else "checkpoint"
-
     def _keep(self, df: DataFrame, label: str) -> DataFrame:
-        mode = self._mode()
+        mode = self.materialize
         if mode == "table":
             return as_table(df, label)
         if mode == "checkpoint":
@@ -371,18 +365,6 @@ class Pipeline:
         return u.groupBy(name).agg(*[F.sum(n).cast("bigint").alias(n) for n in _FUNNEL])
 
 
-# Inputs at least this large keep intermediates as Parquet tables.
-TABLE_MIN_BYTES = 1 << 30
-
-
-def estimated_bytes(df: DataFrame) -> int:
-    """The optimizer's size estimate of ``df`` (file sizes for a scan; no job runs)."""
-    try:
-        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    except Exception:
-        return TABLE_MIN_BYTES
-
-
 _FUNNEL = ["received", "valid", "survivors", "verified", "records"]
 
 

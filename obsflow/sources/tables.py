@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from obsflow import schemas
+from obsflow.session import list_dirs
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -29,14 +30,16 @@ def read_table(
 ) -> DataFrame:
     """Read ``<tables_dir>/<name>.parquet`` with a fixed schema.
 
-    As a stream, the folder is watched for Parquet files named like the table
-    (one file, or a folder of part files with that name).
+    As a stream, a table that is a folder is watched for part files; otherwise
+    ``tables_dir`` is watched for the table's one file.
     """
     if not streaming:
         return spread(spark.read.schema(schema).parquet(table_path(tables_dir, name)))
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if f"{name}.parquet" in list_dirs(spark, tables_dir):
+        return reader.parquet(table_path(tables_dir, name))
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)
 
 
