@@ -21,7 +21,7 @@ All that is not the first occurrence of its string is removed.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -105,18 +105,44 @@ def _find_anchors(length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, 1, SLICE_BYTES):
-                data, ends = _bytes(part.column(1))
-                doc, first, count, at, gram = anchored_pieces(data, ends, length)
-                start = first - np.r_[0, ends][doc]
-                packed = (count << 16) | (at - first)
-                columns = [pa.array(gram), part.column(0).take(pa.array(doc)), pa.array(start), pa.array(packed.astype(np.int32))]
-                yield pa.RecordBatch.from_arrays(columns, ["gram", "doc_id", "start", "shape"])
+                doc, _, _, _, gram = anchored_pieces(*_bytes(part.column(1)), length)
+                yield pa.RecordBatch.from_arrays([pa.array(gram), part.column(0).take(pa.array(doc))], ["gram", "doc_id"])
 
     return run
 
 
-def _read_pieces(length: int, column: str, value: Callable[[bytes], bytes | int]):
-    """For documents with a list of pieces: those, each with ``value`` of its bytes as ``column``."""
+def _pieces_at(texts: pa.Array, grams: pa.Array, length: int) -> tuple[np.ndarray, ...]:
+    """The pieces of the texts whose anchor hash is in the text's list of ``grams``.
+
+    Gives for each its hash, the number of its text, its start there and its
+    shape: the count of its strings and, in the low 16 bits, how far on its
+    anchor is.
+    """
+    data, ends = _bytes(texts)
+    doc, first, count, at, gram = anchored_pieces(data, ends, length)
+    wanted = np.isin(gram, grams.flatten().to_numpy())
+    doc, first, count, at, gram = (c[wanted] for c in (doc, first, count, at, gram))
+    return gram, doc, first - np.r_[0, ends][doc], (count << 16) | (at - first)
+
+
+def _hash_pieces(length: int):
+    """For documents with a list of repeated anchor hashes: their pieces, each with a hash of its bytes."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, 1, SLICE_BYTES):
+                gram, doc, start, shape = _pieces_at(part.column(1), part.column(2), length)
+                data = [text.encode("utf-8") for text in part.column(1).to_pylist()]
+                ends = start + (shape >> 16) + length - 1
+                hashes = [xxhash.xxh64_intdigest(data[i][a:b]) - (1 << 63) for i, a, b in zip(doc.tolist(), start.tolist(), ends.tolist())]
+                columns = [pa.array(gram), part.column(0).take(pa.array(doc)), pa.array(start), pa.array(shape.astype(np.int32)), pa.array(hashes, pa.int64())]
+                yield pa.RecordBatch.from_arrays(columns, ["gram", "doc_id", "start", "shape", "piece"])
+
+    return run
+
+
+def _read_pieces(length: int):
+    """For documents with a list of pieces: those, each with its bytes."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -126,8 +152,8 @@ def _read_pieces(length: int, column: str, value: Callable[[bytes], bytes | int]
                 ends = pieces.field("start").to_numpy() + (pieces.field("shape").to_numpy() >> 16) + length - 1
                 of = pc.list_parent_indices(lists).to_pylist()
                 data = [text.encode("utf-8") for text in texts]
-                values = [value(data[i][start:end]) for i, start, end in zip(of, pieces.field("start").to_pylist(), ends.tolist())]
-                yield pa.RecordBatch.from_arrays([*pieces.flatten(), pa.array(values)], [*(f.name for f in pieces.type), column])
+                values = [data[i][start:end] for i, start, end in zip(of, pieces.field("start").to_pylist(), ends.tolist())]
+                yield pa.RecordBatch.from_arrays([*pieces.flatten(), pa.array(values, pa.binary())], [*(f.name for f in pieces.type), "piece"])
 
     return run
 
@@ -194,38 +220,43 @@ def _sort_pieces(length: int):
 
 
 def _remove(length: int):
-    """For documents with repeated pieces and first strings: what is left."""
+    """For documents with repeated anchor hashes and first strings: what is left."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
-            for doc_id, text, found, first in zip(*(c.to_pylist() for c in batch.columns[:4])):
-                data = (text or "").encode("utf-8")
-                removed, spans = 0, 0
-                kept = data
-                if found:
-                    change = np.zeros(len(data) + 2, np.int64)
-                    np.add.at(change, [f["start"] for f in found], 1)
-                    np.add.at(change, [f["start"] + (f["shape"] >> 16) for f in found], -1)
-                    if first:
-                        np.add.at(change, [f["start"] for f in first], -1)
-                        np.add.at(change, [f["start"] + f["n"] for f in first], 1)
-                    repeat = np.diff(np.cumsum(change) > 0, prepend=False, append=False).nonzero()[0].reshape(-1, 2)
-                    cover = np.zeros(len(data) + 1, np.int64)
-                    np.add.at(cover, repeat[:, 0], 1)
-                    np.add.at(cover, repeat[:, 1] + length - 1, -1)
-                    gone = np.cumsum(cover)[:-1] > 0
-                    removed, spans = int(gone.sum()), int((np.diff(gone.astype(np.int8), prepend=0) == 1).sum())
-                    kept = np.frombuffer(data, np.uint8)[~gone].tobytes()
-                rows.append((doc_id, len(data), removed, spans, kept))
-            columns = list(zip(*rows)) or [[] for _ in range(5)]
-            types = [pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary()]
-            results = [pa.array(c, t) for c, t in zip(columns, types)]
-            yield pa.RecordBatch.from_arrays([*results, *batch.columns[4:]], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept", *batch.schema.names[4:]])
+            for part in slices(batch, 1, SLICE_BYTES):
+                texts = part.column(1)
+                _, doc, start, shape = _pieces_at(texts, part.column(2), length)
+                edges = np.searchsorted(doc, np.arange(part.num_rows + 1))
+                rows = []
+                for i, (text, first) in enumerate(zip(texts.to_pylist(), part.column(3).to_pylist())):
+                    data = (text or "").encode("utf-8")
+                    own = slice(edges[i], edges[i + 1])
+                    rows.append((len(data), *_left_over(data, start[own], shape[own] >> 16, first or [], length)))
+                columns = [pa.array(c, t) for c, t in zip(zip(*rows), [pa.int64(), pa.int64(), pa.int64(), pa.binary()])]
+                names = ["doc_id", "n_bytes", "n_removed", "n_spans", "kept", *part.schema.names[4:]]
+                yield pa.RecordBatch.from_arrays([part.column(0), *columns, *part.columns[4:]], names)
 
     return run
 
 
+def _left_over(data: bytes, start: np.ndarray, count: np.ndarray, first: list[dict], length: int) -> tuple[int, int, bytes]:
+    """Count of removed bytes and of removed runs, and the bytes left, when all strings of some pieces go but the first ones."""
+    if not len(start):
+        return 0, 0, data
+    change = np.zeros(len(data) + 2, np.int64)
+    np.add.at(change, start, 1)
+    np.add.at(change, start + count, -1)
+    np.add.at(change, [f["start"] for f in first] or start[:0], -1)
+    np.add.at(change, [f["start"] + f["n"] for f in first] or start[:0], 1)
+    repeat = np.diff(np.cumsum(change) > 0, prepend=False, append=False).nonzero()[0].reshape(-1, 2)
+    cover = np.zeros(len(data) + 1, np.int64)
+    np.add.at(cover, repeat[:, 0], 1)
+    np.add.at(cover, repeat[:, 1] + length - 1, -1)
+    gone = np.cumsum(cover)[:-1] > 0
+    return int(gone.sum()), int((np.diff(gone.astype(np.int8), prepend=0) == 1).sum()), np.frombuffer(data, np.uint8)[~gone].tobytes()
+
+
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 100, carry: Sequence[str] = ()) -> DataFrame:
     """``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` and ``kept`` (the bytes left) of every row.
 
@@ -244,12 +275,13 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     named = rows.where("doc_id is not null")
     texts = named.select("doc_id", "text")
 
-    anchors = texts.mapInArrow(_find_anchors(length), "gram long, doc_id long, start long, shape int")
+    # Anchors travel as a hash and an id alone: finding their places again costs less than moving those.
+    anchors = texts.mapInArrow(_find_anchors(length), "gram long, doc_id long")
     repeated = anchors.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1").select("gram")
-    found = anchors.join(repeated, "gram").groupBy("doc_id").agg(F.collect_set(F.struct("gram", "doc_id", "start", "shape")).alias("found"))
+    found = anchors.join(repeated, "gram").groupBy("doc_id").agg(F.collect_set("gram").alias("found"))
 
-    hashed = texts.join(found, "doc_id").select("text", "found").mapInArrow(
-        _read_pieces(length, "piece", lambda data: xxhash.xxh64_intdigest(data) - (1 << 63)), "gram long, doc_id long, start long, shape int, piece long"
+    hashed = texts.join(found, "doc_id").select("doc_id", "text", "found").mapInArrow(
+        _hash_pieces(length), "gram long, doc_id long, start long, shape int, piece long"
     ).where("gram is not null")
     distinct = hashed.groupBy("gram", "piece").agg(F.min(F.struct("doc_id", "start", "shape")).alias("first")).select("gram", "first.*")
     per_gram = distinct.groupBy("gram").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "start", "shape")).alias("only"))
@@ -257,12 +289,17 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     # The second condition always holds, as does the one on gram above; they let both uses of per_gram share their exchanges.
     several = per_gram.where("n > 1 and only.doc_id is not null").select("gram", "n")
-    mixed = distinct.join(several, "gram").withColumn("crowded", F.col("n") > PIECES_PER_ANCHOR)
-    mixed = mixed.groupBy("doc_id").agg(F.collect_list(F.struct("gram", "doc_id", "start", "shape", "crowded")).alias("mixed"))
-    pieces = texts.join(mixed, "doc_id").select("text", "mixed").mapInArrow(
-        _read_pieces(length, "piece", bytes), "gram long, doc_id long, start long, shape int, crowded boolean, piece binary"
-    )
-    firsts = settled.unionByName(_by_hash(pieces, length).mapInArrow(_sort_pieces(length), "doc_id long, start long, n long"))
+    mixed = distinct.join(several, "gram")
+
+    def with_bytes(chosen: DataFrame) -> DataFrame:
+        lists = chosen.groupBy("doc_id").agg(F.collect_list(F.struct("gram", "doc_id", "start", "shape")).alias("mixed"))
+        read = texts.join(lists, "doc_id").select("text", "mixed")
+        return read.mapInArrow(_read_pieces(length), "gram long, doc_id long, start long, shape int, piece binary")
+
+    few, crowded = F.col("n") <= PIECES_PER_ANCHOR, F.col("n") > PIECES_PER_ANCHOR
+    to_sort = with_bytes(mixed.where(few)).unionByName(_single_strings(with_bytes(mixed.where(crowded)), length))
+    in_order = to_sort.repartition("gram").sortWithinPartitions("gram")
+    firsts = settled.unionByName(in_order.mapInArrow(_sort_pieces(length), "doc_id long, start long, n long"))
     firsts = firsts.groupBy("doc_id").agg(F.collect_list(F.struct("start", "n")).alias("first"))
 
     joined = named.join(found, "doc_id", "left").join(firsts, "doc_id", "left").unionByName(rows.where("doc_id is null"), allowMissingColumns=True)
@@ -271,21 +308,16 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     return ordered.mapInArrow(_remove(length), StructType(schema.fields + rows.schema.fields[2:]))
 
 
-def _by_hash(pieces: DataFrame, length: int) -> DataFrame:
-    """Distinct pieces with their first occurrence, those of one anchor hash together and in order.
+def _single_strings(pieces: DataFrame, length: int) -> DataFrame:
+    """The distinct strings of some pieces with their first occurrence, each going by its own hash.
 
-    Pieces of a crowded hash are cut into their single strings, which go by
-    their own hash, so that a common line does not bring all its surroundings
-    to one task.
+    So a common line does not bring all its surroundings to one task.
     """
-    places = F.when(F.col("crowded"), F.sequence(F.lit(0), F.shiftright("shape", 16) - 1)).otherwise(F.array(F.lit(0)))
-    single = F.substring(F.col("piece"), F.col("i") + 1, F.lit(length))
-    alone = F.col("crowded")
-    cut = pieces.withColumn("i", F.explode(places)).select(
-        F.when(alone, F.xxhash64(single)).otherwise(F.col("gram")).alias("gram"),
-        F.when(alone, (1 << 16) + F.col("shape").bitwiseAND(0xFFFF) - F.col("i")).otherwise(F.col("shape")).alias("shape"),
-        F.when(alone, single).otherwise(F.col("piece")).alias("piece"),
+    string = F.substring(F.col("piece"), F.col("i") + 1, F.lit(length))
+    single = pieces.withColumn("i", F.explode(F.sequence(F.lit(0), F.shiftright("shape", 16) - 1))).select(
+        F.xxhash64(string).alias("gram"),
+        (F.lit(1 << 16) + F.col("shape").bitwiseAND(0xFFFF) - F.col("i")).alias("shape"),
+        string.alias("piece"),
         F.struct("doc_id", (F.col("start") + F.col("i")).alias("start")).alias("at"),
     )
-    first = cut.groupBy("gram", "shape", "piece").agg(F.min("at").alias("at")).select("gram", "shape", "piece", "at.*")
-    return first.repartition("gram").sortWithinPartitions("gram")
+    return single.groupBy("gram", "shape", "piece").agg(F.min("at").alias("at")).select("gram", "at.*", "shape", "piece")
