@@ -35,7 +35,8 @@ from obsflow.llm.deep_shallow import common_prefixes, sort_order
 from obsflow.llm.tokens import slices
 
 GRAM = 24
-# Different pieces of one anchor that are sorted together; beyond it each string goes by its own hash.
+# Different pieces of one anchor that are sorted together.  Beyond it pieces are halved and go by the bytes that all
+# strings of a half share; where those are as crowded, each string goes by its own hash.
 PIECES_PER_ANCHOR = 2000
 # Bytes of text, and pieces, handled in one go.
 SLICE_BYTES, SLICE_PIECES = 1_000_000, 100_000
@@ -296,8 +297,13 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         read = texts.join(lists, "doc_id").select("text", "mixed")
         return read.mapInArrow(_read_pieces(length), "gram long, doc_id long, start long, shape int, piece binary")
 
-    few, crowded = F.col("n") <= PIECES_PER_ANCHOR, F.col("n") > PIECES_PER_ANCHOR
-    to_sort = with_bytes(mixed.where(few)).unionByName(_single_strings(with_bytes(mixed.where(crowded)), length))
+    crowded = F.col("n") > PIECES_PER_ANCHOR
+    halves = _by_common_part(with_bytes(mixed.where(crowded)), length, -(-(length - GRAM + 1) // 2))
+    # Counting "at" rather than rows lets all uses of the halves share one exchange.
+    per_half = halves.groupBy("gram").agg(F.count("at").alias("n"))
+    cut = halves.join(per_half.where(~crowded), "gram").drop("n")
+    cut = cut.unionByName(_by_common_part(halves.join(per_half.where(crowded), "gram").select("gram", "at.*", "shape", "piece"), length, 1))
+    to_sort = with_bytes(mixed.where(~crowded)).unionByName(cut.select("gram", "at.*", "shape", "piece"))
     in_order = to_sort.repartition("gram").sortWithinPartitions("gram")
     firsts = settled.unionByName(in_order.mapInArrow(_sort_pieces(length), "doc_id long, start long, n long"))
     firsts = firsts.groupBy("doc_id").agg(F.collect_list(F.struct("start", "n")).alias("first"))
@@ -308,16 +314,22 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     return ordered.mapInArrow(_remove(length), StructType(schema.fields + rows.schema.fields[2:]))
 
 
-def _single_strings(pieces: DataFrame, length: int) -> DataFrame:
-    """The distinct strings of some pieces with their first occurrence, each going by its own hash.
+def _by_common_part(pieces: DataFrame, length: int, width: int) -> DataFrame:
+    """Distinct parts of some pieces with their first occurrence ``at``, each going by the hash of what its strings share.
 
-    So a common line does not bring all its surroundings to one task.
+    A part holds the strings with up to ``width`` neighbouring distances to the
+    anchor.  The fewer those are, the more bytes they share, so a common phrase
+    does not bring all its surroundings to one task.
     """
-    string = F.substring(F.col("piece"), F.col("i") + 1, F.lit(length))
-    single = pieces.withColumn("i", F.explode(F.sequence(F.lit(0), F.shiftright("shape", 16) - 1))).select(
-        F.xxhash64(string).alias("gram"),
-        (F.lit(1 << 16) + F.col("shape").bitwiseAND(0xFFFF) - F.col("i")).alias("shape"),
-        string.alias("piece"),
-        F.struct("doc_id", (F.col("start") + F.col("i")).alias("start")).alias("at"),
+    before, count = F.col("shape").bitwiseAND(0xFFFF), F.shiftright("shape", 16)
+    least = before - count + 1
+    low = F.col("part") * width
+    high = F.least(low + width - 1, F.lit(length - GRAM))
+    nearest, farthest = F.greatest(low, least), F.least(high, before)
+    parts = pieces.withColumn("part", F.explode(F.sequence(F.floor(least / width).cast("int"), F.floor(before / width).cast("int")))).select(
+        F.xxhash64(F.substring("piece", before - low + 1, length - high + low), "part").alias("gram"),
+        (F.shiftleft(farthest - nearest + 1, 16) + farthest).alias("shape"),
+        F.substring("piece", before - farthest + 1, farthest - nearest + length).alias("piece"),
+        F.struct("doc_id", (F.col("start") + before - farthest).alias("start")).alias("at"),
     )
-    return single.groupBy("gram", "shape", "piece").agg(F.min("at").alias("at")).select("gram", "at.*", "shape", "piece")
+    return parts.groupBy("gram", "shape", "piece").agg(F.min("at").alias("at"))
