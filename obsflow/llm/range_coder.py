@@ -17,8 +17,8 @@ import zlib
 
 import numpy as np
 
-BLOCK = 4096  # ids in a block
-SLOTS = 2048  # contexts that a block remembers for each order
+BLOCK = 2048  # ids in a block
+SLOTS = 1024  # contexts that a block remembers for each order
 LOW_BITS = 8  # order 0 codes an id's low byte and the rest apart
 SHARE_BITS = 12  # precision of each of the two
 WEIGHT_BITS = 6  # precision of the mixture's weights
@@ -31,91 +31,103 @@ MAX_IDS = 1 << (LOW_BITS + 10)
 class _Shares:
     """Frequencies of one part of the ids for each block, in shares of 2 ** SHARE_BITS."""
 
-    def __init__(self, blocks: int, symbols: int) -> None:
+    def __init__(self, blocks: int, symbols: int, searched: bool) -> None:
         self.counts = np.ones((blocks, symbols), np.int64)
         self.rows = np.arange(blocks)
+        self.searched = searched
         self.renew()
 
     def renew(self) -> None:
         total, symbols = 1 << SHARE_BITS, self.counts.shape[1]
         each = 1 + self.counts * (total - symbols) // self.counts.sum(axis=1, keepdims=True)
         each[self.rows, self.counts.argmax(axis=1)] += total - each.sum(axis=1)
-        self.each = each.ravel()
         ends = np.cumsum(each, axis=1)
-        self.below = (ends - each).ravel()
-        marks = np.zeros((len(each), total + 1), np.int16)
-        marks[self.rows[:, None], ends] = 1
-        self.symbol = np.cumsum(marks[:, :-1], axis=1, dtype=np.int16).ravel()
+        # Both numbers of a symbol in one cell: a look at the table costs more than taking them apart.
+        self.spans = ((ends - each << SHARE_BITS + 1) + each).astype(np.int32).ravel()
+        if self.searched:
+            marks = np.zeros((len(each), total + 1), np.int16)
+            marks[self.rows[:, None], ends] = 1
+            self.symbol = np.cumsum(marks[:, :-1], axis=1, dtype=np.int16).ravel()
 
     def add(self, symbols: np.ndarray) -> None:
         """Count a chunk of symbols, blocks by positions."""
         flat = symbols + (self.rows * self.counts.shape[1])[:, None]
         self.counts += 32 * np.bincount(flat.ravel(), minlength=self.counts.size).reshape(self.counts.shape)
 
+    def interval(self, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The share below each symbol, and its own."""
+        spans = self.spans.take(at)
+        return spans >> SHARE_BITS + 1, spans & (2 << SHARE_BITS) - 1
+
+
+def _contexts(ids: np.ndarray, before: np.ndarray) -> np.ndarray:
+    """Hashes of ids (order 1), and of them with the ids before them (order 2)."""
+    return np.array([ids * np.int32(20261) >> 3, (ids * np.int32(5) + before * np.int32(3)) * np.int32(20261) >> 3]) & np.int32(SLOTS - 1)
+
 
 class _Mixture:
-    """The model of all blocks: the guesses with their weights, and order 0."""
+    """The model of all blocks: the guesses with their weights, and order 0.  All its numbers have 32 bits."""
 
-    def __init__(self, blocks: int, n_high: int) -> None:
-        self.high, self.low = _Shares(blocks, n_high), _Shares(blocks, 1 << LOW_BITS)
-        rows = np.arange(blocks)
-        self.at_high, self.at_low, self.at_share = rows * n_high, rows << LOW_BITS, rows << SHARE_BITS
+    def __init__(self, blocks: int, n_high: int, searched: bool) -> None:
+        self.high, self.low = _Shares(blocks, n_high, searched), _Shares(blocks, 1 << LOW_BITS, searched)
+        rows = np.arange(blocks, dtype=np.int32)
+        self.at_high, self.at_low, self.at_share = rows * np.int32(n_high), rows << LOW_BITS, rows << SHARE_BITS
         # Rows of both orders' contexts: the id that followed, times four, plus how often in a row it did (up to 3).
-        self.followed = np.zeros(2 * blocks * SLOTS, np.int64)
-        self.slots = np.array([rows, rows + blocks]) * SLOTS
-        self.context = np.zeros((2, blocks), np.int64)
+        self.followed = np.zeros(2 * blocks * SLOTS, np.int32)
+        self.slots = np.array([rows, rows + np.int32(blocks)]) * np.int32(SLOTS)
         # For the eight standings (order, times in a row) how many guesses there were, and how many came true.
         self.made, self.true = np.full(8 * blocks, 8), np.tile(np.array([0, 2, 4, 6, 0, 3, 5, 7]), blocks)
-        self.at_standing = rows * 8
+        self.at_standing = rows * np.int32(8)
         self.seen: list[np.ndarray] = []
         self.right: list[np.ndarray] = []
         self.weigh()
 
     def weigh(self) -> None:
-        self.weight = self.true * ((1 << WEIGHT_BITS) - 2) // self.made
+        self.weight = (self.true * ((1 << WEIGHT_BITS) - 2) // self.made).astype(np.int32)
 
-    def guess(self) -> None:
-        """Set the guess ``g``, its weight ``w`` and the weight ``w0`` of order 0."""
-        self.where = self.slots + (self.context & SLOTS - 1)
-        self.held = self.followed[self.where]
+    def guess(self, where: np.ndarray) -> None:
+        """Set the guess ``g``, its part ``spike`` of the whole and the weight ``w0`` of order 0, from the contexts' places."""
+        self.where = where
+        self.held = self.followed.take(where)
         one, two = self.held
         order2 = (two & 3) >= (one & 3)
         best = np.where(order2, two, one)
         self.g = best >> 2
-        self.standing = self.at_standing + (best & 3) + (order2 << 2)
-        self.w = self.weight[self.standing]
-        self.w0 = (1 << WEIGHT_BITS) - self.w
+        self.standing = self.at_standing + (best & 3) + (order2.view(np.int8) << 2)
+        weight = self.weight.take(self.standing)
+        self.w0 = (1 << WEIGHT_BITS) - weight
+        self.spike = weight << 2 * SHARE_BITS
 
     def order0(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Where the interval of each id begins under order 0 alone, and its size; the last axis is the blocks."""
-        high, low = self.at_high + (ids >> LOW_BITS), self.at_low + (ids & (1 << LOW_BITS) - 1)
-        share = self.high.each[high]
-        return (self.high.below[high] << SHARE_BITS) + share * self.low.below[low], share * self.low.each[low]
+        below, share = self.high.interval(self.at_high + (ids >> LOW_BITS))
+        low_below, low_share = self.low.interval(self.at_low + (ids & (1 << LOW_BITS) - 1))
+        return (below << SHARE_BITS) + share * low_below, share * low_share
 
     def mixed(self, ids: np.ndarray, begin: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The interval of each id in the mixture, given that under order 0."""
-        spike = self.w << 2 * SHARE_BITS
-        return begin * self.w0 + spike * (self.g < ids), size * self.w0 + spike * (self.g == ids)
+        return begin * self.w0 + self.spike * (self.g < ids), size * self.w0 + self.spike * (self.g == ids)
 
     def find(self, value: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The id whose interval holds ``value``, with where that begins and its size."""
         begin, size = self.mixed(self.g, *self.order0(self.g))
         after = value >= begin + size
-        guessed = (value >= begin) & ~after
-        plain = (value - (self.w << 2 * SHARE_BITS) * after) // self.w0 * ~guessed
-        high = self.high.symbol[self.at_share + (plain >> SHARE_BITS)].astype(np.int64)
-        at = self.at_high + high
-        inside = (plain - (self.high.below[at] << SHARE_BITS)) // self.high.each[at]
-        ids = np.where(guessed, self.g, (high << LOW_BITS) + self.low.symbol[self.at_share + inside])
-        return ids, *self.mixed(ids, *self.order0(ids))
+        guessed = (value >= begin) ^ after
+        spike = self.spike * after
+        plain = (value - spike) // self.w0 * ~guessed
+        high = self.high.symbol.take(self.at_share + (plain >> SHARE_BITS))
+        below, share = self.high.interval(self.at_high + high)
+        below <<= SHARE_BITS
+        low = self.low.symbol.take(self.at_share + (plain - below) // share)
+        low_below, low_share = self.low.interval(self.at_low + low)
+        ids = np.where(guessed, self.g, (high.astype(np.int32) << LOW_BITS) + low)
+        return ids, np.where(guessed, begin, (below + share * low_below) * self.w0 + spike), np.where(guessed, size, share * low_share * self.w0)
 
     def learn(self, ids: np.ndarray) -> None:
+        right, held = self.g == ids, self.held
         self.seen.append(self.standing)
-        self.right.append(self.g == ids)
-        held = self.held
+        self.right.append(right)
         self.followed[self.where] = np.where(held >> 2 == ids, np.minimum(held + 1, held | 3), (ids << 2) + 1)
-        mixed = ids * 40503 >> 2
-        self.context = np.array([mixed, mixed * 5 + self.context[0] * 3])
 
     def renew(self, chunk: np.ndarray) -> None:
         """Take in the ids since the last renewal, blocks by positions."""
@@ -130,8 +142,8 @@ class _Mixture:
 
 
 def _chunks(steps: int) -> list[tuple[int, int]]:
-    """Stretches of a block between renewals: at powers of two from 16, later every 512."""
-    cuts = [0, *(c for c in (16, 32, 64, 128, 256) if c < steps), *range(512, steps, 512), steps]
+    """Stretches of a block between renewals: closer together at its start."""
+    cuts = [0, *(c for c in (32, 128) if c < steps), *range(512, steps, 512), steps]
     return list(zip(cuts, cuts[1:]))
 
 
@@ -150,10 +162,11 @@ def encode(ids: np.ndarray) -> bytes:
     if not blocks:
         return head
     steps = min(BLOCK, len(ids))
-    table = np.zeros((blocks, steps), np.int64)
+    table = np.zeros((blocks, steps), np.int32)
     table.ravel()[: len(ids)] = ids
-    columns = np.ascontiguousarray(table.T)
-    model = _Mixture(blocks, n_high)
+    # Two steps of zeros stand before the first id.
+    columns = np.concatenate([np.zeros((2, blocks), np.int32), table.T])
+    model = _Mixture(blocks, n_high, searched=False)
     low, size = np.zeros(blocks, np.uint64), np.full(blocks, 1 << RANGE_BITS, np.uint64)
     # Words of 16 bits in wider cells, so that a carry can wait there until the end.
     out = np.zeros((blocks, 2 * steps + 6), np.uint32)
@@ -163,13 +176,14 @@ def encode(ids: np.ndarray) -> bytes:
         if start_at:
             model.renew(table[:, done:start_at])
         done = start_at
-        begins, sizes = model.order0(columns[start_at:end_at])
-        for ids, begin, part in zip(columns[start_at:end_at], begins, sizes):
-            model.guess()
+        chunk = columns[start_at + 2 : end_at + 2]
+        places = _contexts(columns[start_at + 1 : end_at + 1], columns[start_at:end_at]).swapaxes(0, 1) + model.slots
+        for ids, where, begin, part in zip(chunk, places, *model.order0(chunk)):
+            model.guess(where)
             begin, part = model.mixed(ids, begin, part)
             unit = size >> np.uint64(TOTAL_BITS)
-            low += unit * begin.view(np.uint64)
-            size = unit * part.view(np.uint64)
+            low += unit * begin.astype(np.uint64)
+            size = unit * part.astype(np.uint64)
             model.learn(ids)
             for _ in range(2):
                 short = np.flatnonzero(size < LEAST_RANGE)
@@ -211,19 +225,21 @@ def decode(data: bytes) -> np.ndarray:
     value = (words[at] << np.uint64(46)) | (words[at + 1] << np.uint64(30)) | (words[at + 2] << np.uint64(14)) | (words[at + 3] >> np.uint64(2))
     at = at + 3
     steps = min(BLOCK, count)
-    table = np.zeros((blocks, steps), np.int64)
-    model, size, done = _Mixture(blocks, n_high), np.full(blocks, 1 << RANGE_BITS, np.uint64), 0
+    table = np.zeros((blocks, steps), np.int32)
+    model, size, done = _Mixture(blocks, n_high, searched=True), np.full(blocks, 1 << RANGE_BITS, np.uint64), 0
+    before = ids = np.zeros(blocks, np.int32)
     last = np.uint64((1 << TOTAL_BITS) - 1)
     for start_at, end_at in _chunks(steps):
         if start_at:
             model.renew(table[:, done:start_at])
         done = start_at
         for t in range(start_at, end_at):
-            model.guess()
+            model.guess(model.slots + _contexts(ids, before))
+            before = ids
             unit = size >> np.uint64(TOTAL_BITS)
-            ids, begin, part = model.find(np.minimum(value // unit, last).view(np.int64))
-            value -= unit * begin.view(np.uint64)
-            size = unit * part.view(np.uint64)
+            ids, begin, part = model.find(np.minimum(value // unit, last).astype(np.int32))
+            value -= unit * begin.astype(np.uint64)
+            size = unit * part.astype(np.uint64)
             model.learn(ids)
             table[:, t] = ids
             for _ in range(2):
