@@ -3,8 +3,9 @@
 Each document gets two histograms, one of character classes and one of its
 language's most common words.  The reference of a language is the sum of the
 histograms of all its documents.  A document fails when the Jensen-Shannon
-distance to the reference is over a threshold; documents too short for a
-histogram to mean anything are not judged by it.
+distance to the reference is over a threshold, which for words is wider the
+shorter the document; documents too short for a histogram to mean anything are
+not judged by it.
 
 Everything is built-in column functions, and the text is read once.
 """
@@ -32,7 +33,11 @@ WINDOW = 8  # words in a window that counts as repeated
 
 MIN_WORDS = 50  # fewest words for the common-word histogram
 MIN_CHARS = 200  # fewest characters for the character-class histogram
-MAX_WORD_DISTANCE = 0.55
+# A text without any common word is 0.35 or so from its reference.  Good texts of 50 words come as
+# close to that by chance alone, long ones stay below 0.1: the squared limit has a share that falls
+# with the number of words.
+MAX_WORD_DISTANCE = 0.25
+WORD_CHANCE = 2.6
 MAX_CHAR_DISTANCE = 0.25
 
 
@@ -167,7 +172,7 @@ def divergence_rules(
 
     ``base_failed``: under 20 words, or over 30 % of the words in repeated
     windows.  ``kept``: not ``base_failed`` and neither distance over its
-    threshold.  A null text counts as empty and so fails the base rule.  A
+    threshold; ``max_word_distance`` is that of a very long document.  A null text counts as empty and so fails the base rule.  A
     document whose language is null or has no reference, or that is shorter
     than the guards, has null distances and is judged by the base rule alone.
     """
@@ -178,7 +183,8 @@ def divergence_rules(
     word_distance = F.when(F.col("n_words") >= min_words, js_distance(F.col("word_counts"), F.col("ref_word_counts")))
     char_distance = F.when(n_chars >= min_chars, js_distance(F.col("char_counts"), F.col("ref_char_counts")))
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
-    near = (F.coalesce("word_distance", F.lit(0.0)) <= max_word_distance) & (F.coalesce("char_distance", F.lit(0.0)) <= max_char_distance)
+    word_limit = F.sqrt(max_word_distance**2 + WORD_CHANCE / F.col("n_words"))
+    near = F.coalesce(F.col("word_distance") <= word_limit, F.lit(True)) & (F.coalesce("char_distance", F.lit(0.0)) <= max_char_distance)
     return (
         joined.withColumns({"word_distance": word_distance, "char_distance": char_distance, "base_failed": failed})
         .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", (~F.col("base_failed") & near).alias("kept"), "word_distance", "char_distance")

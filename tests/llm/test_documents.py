@@ -60,6 +60,16 @@ def test_unlike_distribution_is_rejected(spark):
     assert kept[61]  # without a language there is no reference
 
 
+def test_common_words_alone_reject(spark):
+    rng = random.Random(3)
+    text = lambda lang, share: " ".join(rng.choice(divergence.COMMON_WORDS[lang]) if rng.random() < share else word(rng) for _ in range(150))
+    rows = [(i, text("en", 0.25), "en", "s", 0) for i in range(60)] + [(60, text("en", 0), "en", "s", 0), (61, text("fr", 0.25), "en", "s", 0)]
+    found = {r.doc_id: r for r in divergence.divergence_rules(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert all(found[i].kept for i in range(60))
+    assert not found[60].kept and not found[61].kept
+    assert max(found[i].char_distance for i in (60, 61)) < divergence.MAX_CHAR_DISTANCE
+
+
 def test_repeated_strings_are_removed(docs, texts, monkeypatch):
     monkeypatch.setattr(repeats, "PIECES_PER_ANCHOR", 5)
     seen, expected = set(), {}
