@@ -1,7 +1,7 @@
 """Quality rules by distribution: how far a document is from its language.
 
 Each document gets two histograms, one of character classes and one of its
-language's most common words.  The reference of a language is the sum of the
+language's most common words, if they are listed.  The reference of a language is the sum of the
 histograms of all its documents.  A document fails when the Jensen-Shannon
 distance to the reference is over a threshold, which for words is wider the
 shorter the document; documents too short for a histogram to mean anything are
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from obsflow.session import as_table
 
-# The most common words of each language that has a reference.
+# The most common words of each language whose words are judged.
 COMMON_WORDS = {
     "de": ["auf", "das", "dem", "den", "der", "des", "die", "ein", "eine", "für", "ist", "mit", "nicht", "sich", "und", "von", "zu"],
     "en": ["a", "and", "are", "as", "by", "for", "in", "is", "it", "of", "on", "that", "the", "this", "to", "was", "with"],
@@ -122,7 +122,7 @@ def js_distance(p: Column, q: Column) -> Column:
     share = lambda a: let(total(a), lambda t: F.transform(a, lambda x: x / F.nullif(t, F.lit(0.0))))
     part = lambda x, m: F.when(x > 0, x * F.log2(x / m)).otherwise(0.0)
     terms = F.zip_with(share(p), share(q), lambda x, y: (part(x, (x + y) / 2) + part(y, (x + y) / 2)) / 2)
-    return F.sqrt(F.greatest(total(terms), F.lit(0.0)))
+    return F.sqrt(F.abs(total(terms)))  # rounding can leave equal histograms just below 0
 
 
 def measures(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> DataFrame:
@@ -149,13 +149,17 @@ def measures(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", la
 
 
 def references(measured: DataFrame) -> DataFrame:
-    """One row for each language with a common-word list: the summed histograms of its documents."""
-    known = measured.where(F.col("lang").isin(*COMMON_WORDS))
-    summed = []
+    """The summed histograms of each language's documents, one row for each language.
+
+    ``ref_char_counts`` is a list: a language has its own histogram there, and
+    the row of the null language has those of all languages.  Only languages
+    with a common-word list have ``ref_word_counts``.
+    """
     longest = max(map(len, COMMON_WORDS.values())) + 1
-    for name, size in (("char_counts", 7), ("word_counts", longest)):
-        summed.append(F.array_compact(F.array(*[F.sum(F.get(name, F.lit(i))) for i in range(size)])).alias(f"ref_{name}"))
-    return known.groupBy("lang").agg(*summed)
+    summed = lambda name, size: F.array_compact(F.array(*[F.sum(F.get(name, F.lit(i))) for i in range(size)])).alias(name)
+    own = measured.where(F.col("lang").isNotNull()).groupBy("lang").agg(summed("char_counts", 7), summed("word_counts", longest))
+    filed = own.select(F.explode(F.array("lang", F.lit(None))).alias("ref_lang"), "char_counts", "word_counts")
+    return filed.groupBy("ref_lang").agg(F.collect_list("char_counts").alias("ref_char_counts"), F.first("word_counts").alias("ref_word_counts"))
 
 
 def divergence_rules(
@@ -173,15 +177,17 @@ def divergence_rules(
     ``base_failed``: under 20 words, or over 30 % of the words in repeated
     windows.  ``kept``: not ``base_failed`` and neither distance over its
     threshold; ``max_word_distance`` is that of a very long document.  A null text counts as empty and so fails the base rule.  A
-    document whose language is null or has no reference, or that is shorter
-    than the guards, has null distances and is judged by the base rule alone.
+    document without a language is compared with the nearest language's
+    characters.  Its words are not judged, nor are those of a language without
+    a common-word list: it may be written in any language.  Distances that are
+    not judged, also of documents shorter than the guards, are null.
     """
     measured = as_table(measures(docs, id_col, text_col, lang_col), "divergence")
-    # At most one row for each entry of COMMON_WORDS.
-    joined = measured.join(F.broadcast(references(measured)), "lang", "left")
+    # One row for each language, and one for none.
+    joined = measured.join(F.broadcast(references(measured)), F.col("lang").eqNullSafe(F.col("ref_lang")), "left")
     n_chars = F.aggregate("char_counts", F.lit(0.0), lambda s, x: s + x)
     word_distance = F.when(F.col("n_words") >= min_words, js_distance(F.col("word_counts"), F.col("ref_word_counts")))
-    char_distance = F.when(n_chars >= min_chars, js_distance(F.col("char_counts"), F.col("ref_char_counts")))
+    char_distance = F.when(n_chars >= min_chars, F.array_min(F.transform("ref_char_counts", lambda ref: js_distance(F.col("char_counts"), ref))))
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     word_limit = F.sqrt(max_word_distance**2 + WORD_CHANCE / F.col("n_words"))
     near = F.coalesce(F.col("word_distance") <= word_limit, F.lit(True)) & (F.coalesce("char_distance", F.lit(0.0)) <= max_char_distance)
