@@ -30,6 +30,11 @@ ROUNDS = 3
 SURE = 0.97  # least probability of a label that one view gives the other
 LEAST_DOCS = 3  # sampled documents that a feature must occur in
 
+# Least score of a kept document, chosen on labelled documents that the models had not seen: a lower one
+# keeps more toxic texts, whose few bad words weigh little beside the rest.
+THRESHOLD = 0.7
+FAR = 5.0  # margins beyond it count as this in the calibration, so that a few wrong labels cannot flatten it
+
 LETTERS = re.compile(r"[^\W\d_]+")
 EDGES = ".,;:!?\"'()#$%&*|-"
 
@@ -89,6 +94,20 @@ def fit(rows: Rows, n: int, label: np.ndarray, weights: np.ndarray | None = None
     return full
 
 
+def calibrate(both: np.ndarray, truth: np.ndarray, ridge: float = 0.1) -> np.ndarray:
+    """Logistic weights of the rows of ``both``, by Newton's method; a step that makes the fit worse is halved."""
+    both = np.clip(both, -FAR, FAR)
+    loss = lambda w: np.logaddexp(0, np.where(truth > 0, -1, 1) * (w @ both)).sum() + ridge / 2 * (w @ w)
+    scale = np.zeros(len(both))
+    for _ in range(30):
+        p = probability(scale @ both)
+        step = np.linalg.solve((both * (p * (1 - p))) @ both.T + ridge * np.eye(len(both)), both @ (p - truth) + ridge * scale)
+        while np.abs(step).max() > 1e-9 and loss(scale - step) > loss(scale):
+            step = step / 2
+        scale = scale - step
+    return scale
+
+
 @dataclass
 class CoTrained:
     """Weights of both views and of their calibrated combination (text, metadata, intercept)."""
@@ -96,6 +115,7 @@ class CoTrained:
     text: np.ndarray = field(default_factory=lambda: np.zeros(BINS + 1))
     metadata: np.ndarray = field(default_factory=lambda: np.zeros(BINS + 1))
     combined: np.ndarray = field(default_factory=lambda: np.array([1.0, 1.0, 0.0]))
+    fitted: bool = False
 
     def scores(self, texts: pa.Array, metadata: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         n = len(texts)
@@ -106,7 +126,7 @@ class CoTrained:
 def co_train(views: tuple[Rows, Rows], label: np.ndarray, rounds: int = ROUNDS, sure: float = SURE) -> CoTrained:
     """Fit both views to the documents; ``label`` is NaN where there is none."""
     n, known = len(label), np.flatnonzero(np.isfinite(label))
-    aside = known[::5]
+    aside = np.sort(np.concatenate([known[label[known] == v][::5] for v in (0, 1)]))  # a rare label is among them too
     given = label.copy()
     given[aside] = np.nan
     if len(np.unique(given[np.isfinite(given)])) < 2 or len(np.unique(label[aside])) < 2:
@@ -115,19 +135,16 @@ def co_train(views: tuple[Rows, Rows], label: np.ndarray, rounds: int = ROUNDS,
     free[known] = False
     labels = [given.copy(), given.copy()]
     weights = [fit(view, n, own) for view, own in zip(views, labels)]
+    # Without the share of the labels: else a view that knows nothing is sure of the commoner one.
+    usual = np.log(np.nanmean(given) / (1 - np.nanmean(given)))
     for _ in range(rounds):
-        said = [probability(margins(view, w, n)) for view, w in zip(views, weights)]
+        said = [probability(margins(view, w, n) - usual) for view, w in zip(views, weights)]
         for mine, other in ((0, 1), (1, 0)):
             confident = free & (np.abs(said[other] - 0.5) > sure - 0.5)
             labels[mine][confident] = said[other][confident] > 0.5
         weights = [fit(view, n, own, w, steps=25) for view, own, w in zip(views, labels, weights)]
     both = np.array([*(margins(view, w, n)[aside] for view, w in zip(views, weights)), np.ones(len(aside))])
-    scale, truth = np.array([0.5, 0.1, 0.0]), label[aside]
-    for _ in range(30):  # Newton's method, held back by a small ridge
-        p = probability(scale @ both)
-        curve = (both * (p * (1 - p))) @ both.T + 0.01 * len(aside) ** 0.5 * np.eye(3)
-        scale = scale - np.linalg.solve(curve, both @ (p - truth) + 0.01 * scale)
-    return CoTrained(weights[0].astype(np.float32), weights[1].astype(np.float32), scale)
+    return CoTrained(weights[0].astype(np.float32), weights[1].astype(np.float32), calibrate(both, label[aside]), True)
 
 
 def _views(docs: DataFrame, id_col: str, text_col: str, metadata_cols: list[str]) -> DataFrame:
@@ -168,7 +185,7 @@ def classify_quality(
     id_col: str = "doc_id",
     text_col: str = "text",
     metadata_cols: tuple[str, ...] = ("lang", "source"),
-    threshold: float = 0.3,
+    threshold: float = THRESHOLD,
     max_labelled: int = MAX_LABELLED,
     max_unlabelled: int = MAX_UNLABELLED,
 ) -> DataFrame:
@@ -188,6 +205,6 @@ def classify_quality(
         for batch in batches:
             for part in slices(batch, 1):
                 scores = model.scores(part.column(1), part.column(2))
-                yield pa.RecordBatch.from_arrays([part.column(0), *map(pa.array, scores), pa.array(scores[0] >= threshold)], ["doc_id", "score", "text_score", "metadata_score", "kept"])
+                yield pa.RecordBatch.from_arrays([part.column(0), *map(pa.array, scores), pa.array((scores[0] >= threshold) | (not model.fitted))], ["doc_id", "score", "text_score", "metadata_score", "kept"])
 
     return views.mapInArrow(run, "doc_id long, score double, text_score double, metadata_score double, kept boolean")

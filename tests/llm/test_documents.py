@@ -54,10 +54,10 @@ def test_unlike_distribution_is_rejected(spark):
     common = divergence.COMMON_WORDS["en"]
     plain = lambda: " ".join(rng.choice(common) if rng.random() < 0.4 else word(rng) for _ in range(120))
     noise = " ".join(word(rng, "#*$%&0123") for _ in range(120))
-    rows = [(i, plain(), "en", "s", 0) for i in range(60)] + [(60, noise, "en", "s", 0), (61, noise, None, "s", 0)]
-    kept = {r.doc_id: r.kept for r in divergence.divergence_rules(spark.createDataFrame(rows, SCHEMA)).collect()}
-    assert all(kept[i] for i in range(60)) and not kept[60]
-    assert kept[61]  # without a language there is no reference
+    rows = [(i, plain(), ("en", "xx", None)[i % 3], "s", 0) for i in range(60)] + [(60 + k, noise, lang, "s", 0) for k, lang in enumerate(("en", "xx", None))]
+    found = {r.doc_id: r for r in divergence.divergence_rules(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert all(found[i].kept for i in range(60)) and not any(found[i].kept for i in (60, 61, 62))
+    assert all((found[i].word_distance is None) == (i % 3 > 0) for i in range(63))
 
 
 def test_common_words_alone_reject(spark):
@@ -137,6 +137,35 @@ def test_classifier_on_held_out_labels(spark):
     assert sum(scored[i] == (i % 3 != 0) for i in range(600, 900)) >= 290
 
 
+def test_a_few_wrong_labels_leave_the_calibration_sharp():
+    rng = np.random.default_rng(1)
+    truth = (np.arange(2000) % 8 > 0).astype(float)
+    both = np.array([(2 * truth - 1) * 12 + rng.normal(0, 5, 2000), rng.normal(2, 0.3, 2000), np.ones(2000)])
+    given = truth.copy()
+    given[:80:8] = 1
+    p = co_training.probability(co_training.calibrate(both, given) @ both)
+    assert ((p >= co_training.THRESHOLD) == truth).mean() > 0.98
+
+
+def test_nothing_is_rejected_without_both_labels(spark):
+    docs = spark.createDataFrame([(i, "some text", "en", "s", 0) for i in range(20)], SCHEMA)
+    labels = spark.createDataFrame([(i, 1) for i in range(10)], "doc_id long, label int")
+    assert {(r.score, r.kept) for r in co_training.classify_quality(docs, labels).collect()} == {(0.5, True)}
+
+
+def test_a_view_without_knowledge_labels_nothing():
+    rng = np.random.default_rng(6)
+    n = 3000
+    bad = np.arange(n) % 50 == 7
+    label = np.where(np.arange(n) < 1500, ~bad, np.nan).astype(float)
+    every = np.arange(n)
+    text = np.concatenate([every, every[bad]]), np.concatenate([rng.integers(0, 40, n), np.full(bad.sum(), 50)])
+    blank = every, np.zeros(n, int)
+    model = co_training.co_train((text, blank), label)
+    score = co_training.probability(model.combined @ np.array([co_training.margins(text, model.text, n), co_training.margins(blank, model.metadata, n), np.ones(n)]))
+    assert ((score >= co_training.THRESHOLD) == ~bad)[1500:].all()
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     labels = spark.createDataFrame([], "doc_id long, label int")
