@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from obsflow.llm import bit_sliced, byte_pairs, co_training, divergence, packing, repeats, sharding, simhash, wrappers
+from obsflow.llm import bit_sliced, byte_pairs, co_training, divergence, packing, phrases, repeats, sharding, simhash, url_filter, whitening, wrappers
 from obsflow.llm.token_files import read_token_files, write_token_files
 from obsflow.session import run_dir
 from obsflow.sources.tables import table_path
@@ -21,6 +21,9 @@ SHARDS = 40
 WORD_END_ID = 2
 BYTE_END_ID = 0
 
+BLOCKED = ["net/", "example.com/de/"]
+ALLOWED = ["example.net/en/", "org/fr/"]
+
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
@@ -98,3 +101,24 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of every page and its length in characters."""
     texts = wrappers.extract_main_text(table(spark, tables_dir, "pages"))
     return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def judged_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether every page's URL is allowed, by the rules above or by trees that learnt what they block."""
+    return url_filter.judge_urls(table(spark, tables_dir, "pages"), BLOCKED, ALLOWED)
+
+
+def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first four whitened components of every vector, one in each row.
+
+    ``deviation`` is null where it does not fit into 64 bits.
+    """
+    found = whitening.whiten(table(spark, tables_dir, "embeddings"), components=4)
+    each = found.select("*", F.posexplode("whitened").alias("at", "value"))
+    component, deviation = (F.col("at") + 1).alias("component"), F.expr("try_cast(deviation as long)").alias("deviation")
+    return each.select("vec_id", component, "n", deviation, F.col("value").alias("whitened"), F.col("explained")[F.col("at")].alias("explained"), "identity_error")
+
+
+def collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together most."""
+    return phrases.mine_phrases(table(spark, tables_dir, "documents"), least=30, inside_percent=80, best=2000)
