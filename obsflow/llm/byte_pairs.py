@@ -22,6 +22,10 @@ from pyspark.sql.types import StructType
 
 from obsflow.llm.tokens import WordEncoder, slices
 
+# Less than other encoders keep and take at once, as this one is Python and has its vocabulary beside it.
+CACHED_WORDS = 250_000
+SLICE_CHARS = 2_000_000
+
 # The split pattern that belongs to the public 50k byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -82,37 +86,56 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
+@cache
+def token_bytes(path: str) -> dict[int, bytes]:
+    """The bytes of each id of a rank file."""
+    return {rank: text for text, rank in read_ranks(path).items()}
+
+
 @cache
 def rank_encoder(path: str, pattern: str = SPLIT_PATTERN) -> WordEncoder:
     """Encoder for a rank file; every match of ``pattern`` is encoded by itself."""
     ranks, split = read_ranks(path), regex.compile(pattern)
-    return WordEncoder(lambda texts: ([i for piece in split.findall(text) for i in merge_pairs(piece.encode("utf-8"), ranks)] for text in texts))
+    return WordEncoder(lambda texts: ([i for piece in split.findall(text) for i in merge_pairs(piece.encode("utf-8"), ranks)] for text in texts), CACHED_WORDS)
 
 
-def encode_texts(docs: DataFrame, ranks_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``doc_id``, ``n_tokens`` and ``ids`` (little-endian unsigned 32-bit integers) of every row; null text: no ids."""
+def encode_texts(docs: DataFrame, ranks_file: str, id_col: str = "doc_id", text_col: str = "text", check: bool = False) -> DataFrame:
+    """``doc_id``, ``n_tokens`` and ``ids`` (little-endian unsigned 32-bit integers) of every row; null text: no ids.
+
+    With ``check`` a further column ``decoded`` holds the bytes that the ids
+    stand for.  They are decoded by the same worker, so that the vocabulary is
+    in memory once.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = rank_encoder(ranks_file)
+        encode, decode = rank_encoder(ranks_file), token_bytes(ranks_file).__getitem__
         for batch in batches:
-            for rows in slices(batch, 1):
+            for rows in slices(batch, 1, SLICE_CHARS):
                 ids, sizes = encode(rows.column(1))
-                ends = np.cumsum(sizes)
-                own = [ids[end - size : end].astype("<u4").tobytes() for end, size in zip(ends, sizes)]
-                yield pa.RecordBatch.from_arrays([rows.column(0), pa.array(sizes.astype(np.int64)), pa.array(own, pa.binary())], ["doc_id", "n_tokens", "ids"])
-
+                own = np.split(ids, np.cumsum(sizes)[:-1])
+                columns = [rows.column(0), pa.array(sizes.astype(np.int64)), pa.array([i.astype("<u4").tobytes() for i in own], pa.binary())]
+                if check:
+                    columns.append(pa.array([b"".join(map(decode, i.tolist())) for i in own], pa.binary()))
+                yield pa.RecordBatch.from_arrays(columns, names)
+
+    schema = "doc_id long, n_tokens long, ids binary" + ", decoded binary" * check
+    names = [c.split()[0] for c in schema.split(", ")]
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    return rows.mapInArrow(run, "doc_id long, n_tokens long, ids binary")
+    return rows.mapInArrow(run, schema)
 
 
 def decode_ids(encoded: DataFrame, ranks_file: str, ids_col: str = "ids") -> DataFrame:
-    """``encoded`` with the column ``decoded``: the bytes that the ids stand for (null ids: null)."""
+    """``encoded`` with the column ``decoded``: the bytes that the ids stand for (null ids: null).
+
+    A column of that name that is there already is replaced.
+    """
+    encoded = encoded.drop("decoded")
     schema = StructType([*encoded.schema.fields]).add("decoded", "binary")
     arrow = to_arrow_schema(schema)
     at = encoded.columns.index(ids_col)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        token = {rank: text for text, rank in read_ranks(ranks_file).items()}.__getitem__
+        token = token_bytes(ranks_file).__getitem__
         for batch in batches:
             decoded = [None if i is None else b"".join(map(token, np.frombuffer(i, "<u4").tolist())) for i in batch.column(at).to_pylist()]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(decoded, pa.binary())], schema=arrow)

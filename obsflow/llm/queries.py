@@ -70,7 +70,7 @@ def token_file_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
 def byte_pair_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Encode and decode every document with the byte-level vocabulary; digests of both."""
     ranks = tokenizer_file("byte_bpe_50k.tiktoken")
-    both = byte_pairs.decode_ids(byte_pairs.encode_texts(table(spark, tables_dir, "documents"), ranks), ranks)
+    both = byte_pairs.encode_texts(table(spark, tables_dir, "documents"), ranks, check=True)
     return both.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 

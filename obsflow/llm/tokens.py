@@ -17,8 +17,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-# Distinct words that a task keeps encoded; when that many are known, it starts anew.
-CACHED_WORDS = 800_000
+# Distinct words after which a worker begins a new store of encoded words.  It keeps the last store to look
+# words up in, so that only those not seen for that long are encoded again.
+CACHED_WORDS = 500_000
+
+# Words are encoded many at a time, with this one, which is always a token of its own, between them.
+BETWEEN = "|"
+WORDS_AT_ONCE = 20
 
 # Texts that are not cut: a space after other white space is part of a run that the tokenizer has to
 # see whole, and the null character marks first words below.
@@ -34,6 +39,7 @@ class WordEncoder:
     def __init__(self, encode: Callable[[list[str]], Iterable[Iterable[int]]], max_words: int = CACHED_WORDS) -> None:
         self.encode, self.max_words = encode, max_words
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def _packed(self, words: list[str]) -> list[bytes]:
         """The ids of each word as little-endian 32-bit integers.  A first word has a null character before it.
@@ -42,12 +48,33 @@ class WordEncoder:
         """
         ends = {mark: array("I", next(iter(self.encode([mark])))).tobytes() for mark in ",."}
         stems = [w[:-1] if w[-1:] in ends and w[:-1].isalpha() else w for w in words]
-        new = list({w for w in stems if w not in self.known})
-        if len(self.known) + len(new) > self.max_words:
-            self.known, new = {}, list(set(stems))
-        texts = [w[1:] if w[:1] == "\0" else " " + w for w in new]
-        self.known.update(zip(new, (array("I", ids).tobytes() for ids in self.encode(texts))))
-        return [self.known[s] if s is w else self.known[s] + ends[w[-1]] for s, w in zip(stems, words)]
+        if len(self.known) > self.max_words:
+            self.known, self.older = {}, self.known
+        known, older = self.known, self.older
+        unseen = []
+        for word in {w for w in stems if w not in known}:
+            if word in older:
+                known[word] = older[word]
+            else:
+                unseen.append(word)
+        self._learn(unseen)
+        return [known[s] if s is w else known[s] + ends[w[-1]] for s, w in zip(stems, words)]
+
+    def _learn(self, words: list[str]) -> None:
+        """Encode ``words``, all those together that the word between them cannot change or be taken for."""
+        alone = [w for w in words if w[:1] == "\0" or BETWEEN in w or not w[-1:].strip()]
+        self.known.update(zip(alone, (array("I", ids).tobytes() for ids in self.encode([w[1:] if w[:1] == "\0" else " " + w for w in alone]))))
+        apart = set(alone)
+        many = [w for w in words if w not in apart] if alone else words
+        groups = [many[i : i + WORDS_AT_ONCE] for i in range(0, len(many), WORDS_AT_ONCE)]
+        between = array("I", next(iter(self.encode([" " + BETWEEN]))))
+        for group, ids in zip(groups, self.encode([" " + f" {BETWEEN} ".join(group) for group in groups])):
+            packed = array("I", ids)
+            ends = np.flatnonzero(np.frombuffer(packed, "<u4") == between[0]).tolist() + [len(packed)]
+            start = 0
+            for word, end in zip(group, ends, strict=True):
+                self.known[word] = packed[start:end].tobytes()
+                start = end + 1
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids one after another, and how many of them each text has (null: none)."""

@@ -4,11 +4,12 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from tokenizers import Tokenizer
 
-from obsflow.llm import bit_sliced, byte_pairs, packing, range_coder, token_files, wrappers
+from obsflow.llm import bit_sliced, byte_pairs, packing, range_coder, token_files, tokens, wrappers
 
 TEXTS = [None, "", "a", "  two  spaces ", "line\n\n next", "it's 'tis, I'LL", "tab\t x  y", "\0 null", "naïve café. Σας", "x" * 5000, "<|endoftext|> is text"]
 
@@ -78,6 +79,17 @@ def test_byte_pairs_as_the_public_library(docs, folder):
     for row in byte_pairs.decode_ids(byte_pairs.encode_texts(docs, path), path).collect():
         assert ids(row.ids) == public.encode_ordinary(texts[row.doc_id])
         assert row.decoded.decode() == texts[row.doc_id]
+    checked = byte_pairs.encode_texts(docs.unionByName(docs), path, check=True).collect()
+    assert len(checked) == 2 * len(texts) and all(row.decoded.decode() == texts[row.doc_id] for row in checked)
+
+
+def test_words_are_encoded_alike_from_every_store(folder):
+    encode, words = reference(folder, "byte_bpe_50k.json"), [f"w{i % 70}{'|' * (i % 3)}" for i in range(400)]
+    encoder = tokens.library_encoder(os.path.join(folder, "byte_bpe_50k.json"))
+    small = tokens.WordEncoder(encoder.encode, max_words=30)
+    for at in range(0, 400, 20):
+        text = " ".join(words[at : at + 20]) + "\n\n"
+        assert small(pa.array([text, "", text]))[0].tolist() == 2 * encode(text)
 
 
 def test_top_products_with_ties_and_wide_values(spark, monkeypatch):
