@@ -1,10 +1,10 @@
 """Phrase collocations by the stripes pattern.
 
-A stripe belongs to a phrase and counts the words that come next; what ends a
-piece of text, or is too rare to matter, shares one entry.  Stripes of all texts
-are merged entry by entry.  Their entries are then the counts of all phrases one
-word longer, their sums the counts of the phrases they belong to, and their
-largest entries tell which phrases occur almost only inside longer ones.
+A stripe belongs to a phrase and counts the words that come next; the stripe of
+no words counts them all.  Stripes of all texts are merged entry by entry.  An
+entry is then the count of a phrase one word longer, which is also the total of
+that phrase's own stripe, and the largest entries tell which phrases occur almost
+only inside longer ones.
 
 A phrase can only be frequent if every part of it is, so the texts are read once
 for each of three lengths, and each time the frequent phrases of the last one
@@ -32,7 +32,10 @@ FILTER_BITS = 26  # the bitmap has 2 ** 26 bits, 8 MB
 MIX = np.uint64(0x9E3779B97F4A7C15)
 PIECE_ENDS = "[.,;:!?\n-\r]+"
 WIDE = pa.large_string()  # one very long text can need it
-STRIPES = "lang string, prefix string, next string, n long"
+STRIPES = "lang string, prefix string, part int, next string, n string"
+SLICE_CHARS = 16_000_000  # larger slices have more words in common and give fewer stripes
+# Words that make up more than this part of all words have their stripes cut into parts; there are fewer than 1000 of them.
+COMMON = 0.001
 
 
 def word_codes(texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
@@ -60,57 +63,72 @@ def slots(hashes: list[np.ndarray]) -> np.ndarray:
     return ((mixed * MIX) >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
 
 
-def stripes_of(texts: pa.Array, lang: str, size: int, known: np.ndarray | None, known_size: int) -> pa.RecordBatch:
-    """Stripes of the phrases of ``size`` words in texts of one language.
+def stripes_of(codes: np.ndarray, words: pa.Array, hashes: np.ndarray, fits: np.ndarray, size: int, over: int, common: set[str], spread: int) -> list[pa.Array]:
+    """Stripes of the phrases of ``size`` words: the phrase, its part, the words that follow and how often.
 
-    ``known`` is the filter of frequent phrases of ``known_size`` words; only
-    phrases made of those count.  Size 0 has one stripe, which counts all words.
+    A phrase and its next word count where ``fits`` holds from the first word to
+    the one ``over`` places on.
     """
-    codes, words = word_codes(texts)
-    starts = np.arange(len(codes))
-    codes = np.append(codes, np.full(MOST_WORDS, -1))
-    if size:
-        fits = codes >= 0
-        at = starts[np.logical_and.reduce([fits[k : k + len(starts)] for k in range(known_size)])]
-        hashes = word_hashes(words.to_pylist(), lang)
-        bit = slots([hashes[codes[at + k]] for k in range(known_size)])
-        fits[:] = False
-        fits[at] = known[bit >> 6] >> (bit & 63).astype(np.uint64) & np.uint64(1) != 0
-        over = size - known_size + 1  # where the last known phrase starts that holds the next word
-        at = starts[np.logical_and.reduce([fits[k : k + len(starts)] for k in range(over)])]
-        following = np.where(fits[at + over], codes[at + size], -1)
-    else:
-        at = starts[codes[: len(starts)] >= 0]
-        following = codes[at]
-    key = np.zeros(len(at), np.int64)
+    starts = np.arange(len(codes) - MOST_WORDS)
+    at = starts[np.logical_and.reduce([fits[k : k + len(starts)] for k in range(over + 1)])]
+    following = codes[at + size]
+    # Only words so common that a task of its own would be too large for one stripe have it cut into parts.
+    usual = np.array([w not in common for w in words.to_pylist()], bool)
+    part = (hashes % np.uint64(spread)).astype(np.int64)[following]
     for k in range(size):
-        key = np.unique(key, return_inverse=True)[1] * len(words) + codes[at + k] if k else codes[at]
-    key = np.unique(key, return_inverse=True)[1] if size > 1 else key
-    _, first, count = np.unique(key * (len(words) + 1) + following + 1, return_index=True, return_counts=True)
-    at, following = at[first], following[first]
-    prefix = [words.take(pa.array(codes[at + k])) for k in range(size)] or [pa.repeat(pa.scalar("", WIDE), len(at))]
-    prefix = pc.binary_join_element_wise(*prefix, pa.scalar(" ", WIDE)) if size > 1 else prefix[0]
-    follows = words.take(pa.array(following, mask=following < 0))
-    return pa.RecordBatch.from_arrays(
-        [pa.repeat(lang, len(at)), prefix.cast(pa.string()), follows.cast(pa.string()), pa.array(count.astype(np.int64))],
-        ["lang", "prefix", "next", "n"],
-    )
-
-
-def _stripes(texts: DataFrame, sizes: tuple[int, ...], frequent: DataFrame | None = None, known_size: int = 0) -> DataFrame:
-    """Merged stripes of all phrases of ``sizes`` words whose parts of ``known_size`` words are in ``frequent``."""
-    known = texts.sparkSession.sparkContext.broadcast(_filter(frequent)) if known_size else None
+        part[usual[codes[at + k]]] = 0
+    stripe = part
+    for k in range(size):
+        stripe = np.unique(stripe * len(words) + codes[at + k], return_inverse=True)[1]
+    _, first, count = np.unique(stripe * len(words) + following, return_index=True, return_counts=True)
+    stripe, following = stripe[first], following[first]
+    begins = np.flatnonzero(np.r_[True, stripe[1:] != stripe[:-1]][: len(stripe)])
+    ends = pa.array(np.r_[begins, len(stripe)], pa.int64())
+    joined = lambda values: pc.binary_join(pa.LargeListArray.from_arrays(ends, values), pa.scalar(" ", WIDE))
+    at = at[first[begins]]
+    phrase = [words.take(pa.array(codes[at + k])) for k in range(size)] or [pa.repeat(pa.scalar("", WIDE), len(at))]
+    phrase = pc.binary_join_element_wise(*phrase, pa.scalar(" ", WIDE)) if size > 1 else phrase[0]
+    return [phrase, pa.array(part[first[begins]].astype(np.int32)), joined(words.take(pa.array(following))), joined(pa.array(count).cast(WIDE))]
+
+
+def _stripes(texts: DataFrame, sizes: tuple[int, ...], least: int, frequent: DataFrame | None = None, known_size: int = 0, common: set[str] = frozenset()) -> DataFrame:
+    """Merged stripes of all phrases of ``sizes`` words whose parts of ``known_size`` words are in ``frequent``.
+
+    One row for each entry of ``least`` or more: ``lang``, ``prefix``, ``next`` and
+    ``n``.  The stripe of no words has its total besides, with an empty ``next``.
+    """
+    spark = texts.sparkSession
+    known = spark.sparkContext.broadcast(_filter(frequent)) if known_size else None
+    spread = int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows in slices(batch, 1):
+            for rows in slices(batch, 1, SLICE_CHARS):
                 for lang in rows.column(0).unique():
-                    own = rows.column(1).filter(pc.equal(rows.column(0), lang))
+                    codes, words = word_codes(rows.column(1).filter(pc.equal(rows.column(0), lang)))
+                    hashes = word_hashes(words.to_pylist(), lang.as_py())
+                    starts = np.arange(len(codes))
+                    codes = np.append(codes, np.full(MOST_WORDS, -1))
+                    fits = codes >= 0
+                    if known:
+                        at = starts[np.logical_and.reduce([fits[k : k + len(starts)] for k in range(known_size)])]
+                        bit = slots([hashes[codes[at + k]] for k in range(known_size)])
+                        fits[:] = False
+                        fits[at] = known.value[bit >> 6] >> (bit & 63).astype(np.uint64) & np.uint64(1) != 0
                     for size in sizes:
-                        yield stripes_of(own, lang.as_py(), size, known and known.value, known_size)
+                        found = stripes_of(codes, words, hashes, fits, size, size + 1 - max(1, known_size), common, spread)
+                        columns = [pa.repeat(lang.as_py(), len(found[0])), *(c.cast(pa.string()) if c.type == WIDE else c for c in found)]
+                        yield pa.RecordBatch.from_arrays(columns, names)
+                    if 0 in sizes:
+                        total = [[lang.as_py()], [""], pa.array([0], pa.int32()), [""], [str(int(fits.sum()))]]
+                        yield pa.RecordBatch.from_arrays([pa.array(c) for c in total], names)
 
-    merged = texts.mapInArrow(run, STRIPES).groupBy("lang", "prefix", "next").agg(F.sum("n").alias("n"))
-    return as_table(merged, "stripes")
+    names = [c.split()[0] for c in STRIPES.split(", ")]
+    # All of a part of a stripe meets in one task, so its entries are summed up there without moving again.
+    stripes = texts.mapInArrow(run, STRIPES).repartition("lang", "prefix", "part")
+    entries = stripes.select("lang", "prefix", "part", F.explode(F.arrays_zip(F.split("next", " ").alias("next"), F.split("n", " ").alias("n"))).alias("e"))
+    merged = entries.groupBy("lang", "prefix", "part", F.col("e.next").alias("next")).agg(F.sum(F.col("e.n").cast("long")).alias("n"))
+    return as_table(merged.where((F.col("n") >= least) | (F.col("next") == "")).drop("part"), "stripes")
 
 
 def _filter(phrases: DataFrame) -> np.ndarray:
@@ -157,13 +175,15 @@ def mine_phrases(
     texts = docs.select(F.coalesce(lang_col, F.lit("und")).alias("lang"), F.coalesce(text_col, F.lit("")).alias("text"))
     spread = texts.sparkSession.conf.get("spark.sql.shuffle.partitions")
     phrase = F.when(F.col("prefix") == "", F.col("next")).otherwise(F.concat_ws(" ", "prefix", "next"))
-    frequent = lambda stripes: stripes.where((F.col("n") >= least) & F.col("next").isNotNull()).select("lang", phrase.alias("phrase"), F.col("n").alias("a"))
+    counted = lambda stripes: stripes.where("next != ''").select("lang", phrase.alias("phrase"), F.col("n").alias("a"))
 
-    words = _stripes(texts, (0,))
-    pairs = _stripes(texts, (1,), frequent(words), 1)
-    stripes = pairs.unionByName(_stripes(texts, (2, 3), frequent(pairs), 2))
-    found = frequent(stripes)
-    totals = stripes.groupBy("lang", F.col("prefix").alias("part")).agg(F.sum("n").alias("total")).where(F.col("total") >= least)
+    words = _stripes(texts, (0,), least)
+    sizes = words.where("next = ''").select("lang", "n")
+    usual = COMMON * (sizes.agg(F.sum("n")).first()[0] or 0)
+    common = {w for (w,) in words.where("next != ''").groupBy("next").agg(F.sum("n").alias("n")).where(F.col("n") > usual).select("next").collect()}
+    pairs = _stripes(texts, (1,), least, counted(words), 1, common)
+    found = counted(pairs.unionByName(_stripes(texts, (2, 3), least, counted(pairs), 2, common)))
+    totals = counted(words).unionByName(found)
 
     # A phrase inside one two words longer is also inside the one between them, which is no rarer.
     without_first = F.expr("substring(phrase, instr(phrase, ' ') + 1)")
@@ -177,8 +197,8 @@ def mine_phrases(
     cut = alone.select("lang", "phrase", "a", F.explode(F.sequence(F.lit(1), F.size(word) - 1)).alias("k"))
     first, rest = F.slice(word, F.lit(1), F.col("k")), F.slice(word, F.col("k") + 1, F.size(word))
     cut = cut.select("lang", "phrase", "a", "k", F.array_join(first, " ").alias("first"), F.array_join(rest, " ").alias("rest"))
-    cut = cut.join(totals.select("lang", F.col("part").alias("first"), F.col("total").alias("l")), ["lang", "first"])
-    cut = cut.join(totals.select("lang", F.col("part").alias("rest"), F.col("total").alias("r")), ["lang", "rest"])
+    cut = cut.join(totals.select("lang", F.col("phrase").alias("first"), F.col("a").alias("l")), ["lang", "first"])
+    cut = cut.join(totals.select("lang", F.col("phrase").alias("rest"), F.col("a").alias("r")), ["lang", "rest"])
     cut = cut.withColumn("score", F.expr("cast(a as decimal(20,0)) * 2000000 div (cast(l as decimal(20,0)) + r)"))
     scored = cut.groupBy("lang", "phrase", "a").agg(F.min_by(F.struct("l", "r", "score"), F.struct("score", "k")).alias("cut"))
 
@@ -186,5 +206,4 @@ def mine_phrases(
     scored = scored.select("lang", "phrase", "a", "cut.*").withColumn("part", F.pmod(F.xxhash64("phrase"), F.lit(int(spread))))
     top = scored.withColumn("rank", F.row_number().over(Window.partitionBy("lang", "part").orderBy(*order))).where(F.col("rank") <= best)
     top = top.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(*order)).cast("long")).where(F.col("rank") <= best)
-    sizes = words.groupBy("lang").agg(F.sum("n").alias("n"))
     return top.join(sizes, "lang").select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
