@@ -51,6 +51,14 @@ def _fields(doc: str) -> dict[str, Column]:
     }
 
 
+def with_content(doc: Column, content: Column) -> Column:
+    """The document as a map of its keys, with ``content`` (a struct) in place of ``properties.content``."""
+    others = lambda v, name: F.map_filter(J.as_object(v), lambda key, _: key != name)
+    one = lambda name, v: F.create_map(F.lit(name), F.to_variant_object(v))
+    properties = F.map_concat(others(J.field(doc, "properties"), "content"), one("content", content))
+    return F.map_concat(others(doc, "properties"), one("properties", properties))
+
+
 # Columns carried from each surviving copy to the content and decode stages.
 SURVIVOR_FIELDS = [
     "partition",
@@ -71,5 +79,4 @@ SURVIVOR_FIELDS = [
     "integrity_present",
     "integrity_method",
     "integrity_value",
-    "source_json",
 ]

@@ -29,6 +29,7 @@ from obsflow.operators.notifications import canonical_links as canonical_column
 from obsflow.operators.notifications import with_fields
 from obsflow.operators.stage import apply_stage as apply_stage_fn
 from obsflow.operators.validate import validate_notifications as validate_fn
+from obsflow.plans import recovery
 from obsflow.plans.pipeline import OBSERVATION_COLUMNS, Pipeline, pipeline_from_mirror
 from obsflow.session import run_dir
 from obsflow.sinks import archive as SA
@@ -260,6 +261,11 @@ def verify_content(spark: SparkSession, d: str) -> DataFrame:
     return _pipeline(spark, d).verified.select("data_id", "outcome", "served_url", "body")
 
 
+def recover_lost_reports(spark: SparkSession, d: str) -> DataFrame:
+    """Every report lost for its content, with the first good content among all its copies and their links."""
+    return recovery.recover_lost_reports(_pipeline(spark, d), run_dir(spark, "recovery"))
+
+
 def cache_host(spark: SparkSession, d: str) -> DataFrame:
     return M.cache_host(T.read_fetch_log(spark, d))
 

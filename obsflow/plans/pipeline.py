@@ -79,7 +79,7 @@ _CARRY = [
 
 
 def _report_json() -> F.Column:
-    """A surviving report as compact JSON of its typed fields, for dead letters."""
+    """A surviving report as JSON, for dead letters: its notification as sent and all that was added since."""
     return F.to_json(
         F.struct(
             "data_id",
@@ -95,6 +95,7 @@ def _report_json() -> F.Column:
             "content_encoding",
             "content_size",
             "cache_links",
+            F.col("source_json").alias("notification"),
         )
     )
 
@@ -103,10 +104,10 @@ def _lit(v) -> F.Column:
     return F.lit(v) if isinstance(v, str) or v is None else v
 
 
-def _dead(df: DataFrame, stage: str, reason, detail, data) -> DataFrame:
+def _dead(df: DataFrame, stage, reason, detail, data) -> DataFrame:
     lit = _lit
     return df.select(
-        F.lit(stage).alias("stage"),
+        lit(stage).alias("stage"),
         lit(reason).cast("string").alias("reason"),
         lit(detail).cast("string").alias("detail"),
         lit(data).cast("string").alias("data"),
@@ -185,11 +186,7 @@ class Pipeline:
             .when(F.col("valid"), F.lit("valid"))
             .otherwise(F.lit("invalid"))
         )
-        # The original text is only kept where it becomes a dead letter here;
-        # later stages describe a rejected report by its typed fields.
-        staged = checked.drop("doc", "payload").withColumn("kind", kind)
-        staged = staged.withColumn("source_json", F.when(F.col("kind") != "valid", F.col("source_json")))
-        return self._keep(staged, "staged-messages")
+        return self._keep(checked.drop("doc", "payload").withColumn("kind", kind), "staged-messages")
 
     @cached_property
     def ingested(self) -> Ingested:
@@ -281,8 +278,29 @@ class Pipeline:
             "meta_time_received",
         )
 
+    def message_texts(self, rows: DataFrame) -> DataFrame:
+        """``partition``, ``offset`` and ``source_json`` of the messages that ``rows`` come from.
+
+        Later stages do without the text; the few rows that need it again get it
+        from the staged messages.
+        """
+        wanted = self.staged.join(rows.select("partition", "offset"), ["partition", "offset"], "left_semi")
+        return wanted.groupBy("partition", "offset").agg(F.min("source_json").alias("source_json"))
+
+    def content_letters(self, reports: DataFrame) -> DataFrame:
+        """Dead letters of verified reports: a bad outcome, or content that is no list of features."""
+        failed = F.col("outcome") != C.OK
+        whole = reports.join(self.message_texts(reports), ["partition", "offset"], "left")
+        stage = F.when(failed, F.lit("content")).otherwise(F.lit("decode"))
+        reason = F.when(failed, F.col("outcome")).otherwise(F.lit("undecodable"))
+        return _dead(whole, stage, reason, F.when(failed, F.col("integrity_method")), _report_json())
+
     def dead_letters(self) -> DataFrame:
-        """Rejected rows of every stage with stage, reason, detail and data."""
+        """Rejected rows of every stage with stage, reason, detail and data.
+
+        The data of a report that failed at its content holds its whole
+        notification and merged links, so it can be run again from there.
+        """
         ing = self.ingested.rejected
         invalid = self.validated.where(~F.col("valid"))
         content = self.verified.where(F.col("outcome") != C.OK)
@@ -290,8 +308,7 @@ class Pipeline:
         return union_dead_letters(
             _dead(ing, "ingest", F.col("status"), None, F.col("source_json")),
             _dead(invalid, "dedup", "non valid", F.array_join("violations", ","), F.col("source_json")),
-            _dead(content, "content", F.col("outcome"), F.col("integrity_method"), _report_json()),
-            _dead(undecodable, "decode", "undecodable", None, _report_json()),
+            self.content_letters(content.unionByName(undecodable.drop("features"))),
             _dead(self.unparsable, "flatten", "unparsable", F.col("key"), F.to_json(F.col("_f"))),
         )
 

@@ -262,13 +262,23 @@ def digest(method, body):
     return base64.b64encode(hashlib.new(m.replace("-", "_"), body).digest()).decode()
 
 
-def pipeline(raw_rows, mirror_rows):
-    """The whole chain in plain Python: survivors, outcomes, records, undecodable ids.
-
-    ``raw_rows``: dicts with the raw_messages columns; ``mirror_rows``: dicts
-    with the mirror_files columns.
-    """
-    valid = []
+def outcome(props, body, inline):
+    """What the content checks say of ``body`` under the notification's own ``integrity`` and ``content``."""
+    integ = props.get("integrity")
+    if "integrity" not in props:
+        return "no integrity"
+    if (integ.get("method") or "").lower() not in ("sha256", "sha384", "sha512", "sha3-256", "sha3-384", "sha3-512"):
+        return "unsupported method"
+    if body is None:
+        return "undecodable"
+    if inline and len(body) != props["content"].get("size"):
+        return "size mismatch"
+    return "ok" if digest(integ["method"], body) == integ.get("value") else "checksum mismatch"
+
+
+def valid_copies(raw_rows):
+    """Valid notifications by ``data_id``; a missing id becomes text that starts with ``gen``."""
+    groups = {}
     for r in raw_rows:
         if not topic_match(r["topic"]) or is_blank(r["payload"]):
             continue
@@ -278,19 +288,28 @@ def pipeline(raw_rows, mirror_rows):
         props = doc.get("properties")
         gen = props is None or "data_id" not in props
         data_id = "gen" + str((r["broker"], r["partition"], r["offset"])) if gen else (props["data_id"] if is_str(props["data_id"]) else None)
-        if violations(doc, gen):
-            continue
-        valid.append(dict(r, doc=doc, data_id=data_id))
-    groups = {}
-    for v in valid:
-        groups.setdefault(v["data_id"], []).append(v)
+        if not violations(doc, gen):
+            groups.setdefault(data_id, []).append(dict(r, doc=doc, data_id=data_id))
+    return groups
+
+
+def served_files(mirror_rows):
+    """The body of every URL that answers in time, of the fastest response."""
     fastest = {}
     for m in mirror_rows:
-        ok = m["status"] is not None and 200 <= m["status"] <= 299 and m["body"] is not None and m["elapsed_ms"] <= 10000
-        if ok:
+        if m["status"] is not None and 200 <= m["status"] <= 299 and m["body"] is not None and m["elapsed_ms"] <= 10000:
             cand = (m["elapsed_ms"], bytes(m["body"]))
             fastest[m["url"]] = min(fastest.get(m["url"], cand), cand)
-    served = {u: b for u, (_, b) in fastest.items()}
+    return {u: b for u, (_, b) in fastest.items()}
+
+
+def pipeline(raw_rows, mirror_rows):
+    """The whole chain in plain Python: survivors, outcomes, records, undecodable ids.
+
+    ``raw_rows``: dicts with the raw_messages columns; ``mirror_rows``: dicts
+    with the mirror_files columns.
+    """
+    groups, served = valid_copies(raw_rows), served_files(mirror_rows)
     survivors, outcomes, records, undecodable = {}, {}, [], set()
     for data_id, copies in groups.items():
         first = min(copies, key=lambda c: (c["received_at"], c["partition"], c["offset"]))
@@ -305,19 +324,7 @@ def pipeline(raw_rows, mirror_rows):
             if body is None:
                 outcomes[data_id] = "unavailable"
                 continue
-        integ = props.get("integrity")
-        if "integrity" not in props:
-            out = "no integrity"
-        elif (integ.get("method") or "").lower() not in ("sha256", "sha384", "sha512", "sha3-256", "sha3-384", "sha3-512"):
-            out = "unsupported method"
-        elif body is None:
-            out = "undecodable"
-        elif "content" in props and len(body) != content.get("size"):
-            out = "size mismatch"
-        elif digest(integ["method"], body) != integ.get("value"):
-            out = "checksum mismatch"
-        else:
-            out = "ok"
+        out = outcome(props, body, "content" in props)
         outcomes[data_id] = out
         if out != "ok":
             continue
