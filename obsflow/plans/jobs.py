@@ -17,6 +17,7 @@ from obsflow.functions import json as J
 from obsflow.functions.codecs import decode_content as decode_column
 from obsflow.functions.codecs import digest
 from obsflow.operators import archive as A
+from obsflow.operators import comparisons as CP
 from obsflow.operators import content as C
 from obsflow.operators import decode as D
 from obsflow.operators import dedup
@@ -435,7 +436,7 @@ def archive_incremental_load(spark: SparkSession, d: str) -> DataFrame:
     state = ArchiveState.create(spark, run_dir(spark, "archive-state"), T.read_offsets(spark, d))
     log = _log(spark, d)
     load_once(state, log, _latest_log_time(log))
-    return SA.read_archive(spark, state.archive_dir)
+    return state.archive()
 
 
 def export_relational(spark: SparkSession, d: str) -> DataFrame:
@@ -474,6 +475,17 @@ def reporting_gaps(spark: SparkSession, d: str) -> DataFrame:
     return RP.reporting_gaps(R.records(_log(spark, d)))
 
 
+def neighbour_check(spark: SparkSession, d: str) -> DataFrame:
+    """Daily means of every station beside those of the stations within 1000 km."""
+    log = _log(spark, d)
+    return CP.neighbour_check(RP.unique_records(log), RP.station_directory(R.records(log)))
+
+
+def synoptic_table(spark: SparkSession, d: str) -> DataFrame:
+    """The main quantities of every station at every third hour, side by side."""
+    return CP.synoptic_table(R.records(_log(spark, d)))
+
+
 def property_unit_audit(spark: SparkSession, d: str) -> DataFrame:
     return RP.property_unit_audit(R.records(_log(spark, d)))
 

@@ -138,12 +138,20 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory())
 
 
-def write_marker(spark: SparkSession, path: str) -> None:
-    """Create an empty marker file at ``path``."""
+def dirs_with(spark: SparkSession, path: str, prefix: str, file: str = "_SUCCESS") -> list[str]:
+    """Names of the sub-folders of ``path`` that start with ``prefix`` and hold ``file``, by one listing."""
     jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    fs.create(hpath, True).close()
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/{prefix}*/{file}")
+    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
+    return sorted(st.getPath().getParent().getName() for st in found or [])
+
+
+def stored_bytes(spark: SparkSession, paths: list[str]) -> int:
+    """Total size of the files below ``paths``."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    folders = [jvm.org.apache.hadoop.fs.Path(p) for p in paths]
+    return sum(f.getFileSystem(conf).getContentSummary(f).getLength() for f in folders)
 
 
 __all__ = [
@@ -153,9 +161,10 @@ __all__ = [
     "built_once",
     "build_session",
     "cut_lineage",
+    "dirs_with",
     "exists",
     "list_dirs",
     "run_dir",
     "scratch_dir",
-    "write_marker",
+    "stored_bytes",
 ]

@@ -1,17 +1,21 @@
 """Offsets, the incremental archive load and its crash safety."""
 
 import datetime as dt
+import os
 
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 import brute
+from obsflow import schemas
 from obsflow.operators import archive as A
 from obsflow.plans import jobs
 from obsflow.plans.archive_load import ArchiveState, load_once, load_until_caught_up
 from obsflow.session import run_dir
 from obsflow.sinks import archive as SA
 from obsflow.sources import tables as T
+from obsflow.streaming import pipelines as S
 
 NOW = dt.datetime(2026, 3, 10, 0, 0, 0)
 
@@ -138,3 +142,65 @@ def test_partition_lag_and_count_recent(spark, sf01):
     want = int((ms > cutoff.value // 1_000_000).sum())
     got = jobs.count_recent(spark, sf01).first()
     assert got.n == want
+
+
+def _sliced(spark, d, tmp_path, n=4):
+    """The log as ``n`` folders, each continuing every partition where the one before ended."""
+    log = pd.read_parquet(f"{d}/log_records.parquet").sort_values(["partition", "offset"])
+    part = log.groupby("partition").cumcount() * n // log.groupby("partition").offset.transform("size")
+    frames = []
+    for k in range(n):
+        keep = {(int(p), int(o)) for p, o in zip(log.partition[part == k], log.offset[part == k])}
+        keys = spark.createDataFrame(sorted(keep), "partition int, offset bigint")
+        T.read_log(spark, d, "log_records").join(keys, ["partition", "offset"], "left_semi").select(*schemas.LOG.names).write.parquet(f"{tmp_path}/slice{k}")
+        frames.append(spark.read.schema(schemas.LOG).parquet(f"{tmp_path}/slice{k}"))
+    return frames
+
+
+def test_stream_and_scheduled_loads_take_turns(spark, sf001, tmp_path):
+    slices = _sliced(spark, sf001, tmp_path)
+    log, state = f"{tmp_path}/log", ArchiveState.create(spark, f"{tmp_path}/state", T.read_offsets(spark, sf001))
+
+    def stream(**how):
+        rows = spark.readStream.schema(schemas.LOG).parquet(log)
+        S.stream_archive_load(rows, state, f"{tmp_path}/checkpoint", **how).awaitTermination()
+
+    for k, rows in enumerate(slices):
+        rows.write.mode("append").parquet(log)
+        if k == 2:  # a crash, then a scheduled load, then the stream again with the batch it did not finish
+            before = state.archive().count()
+            with pytest.raises(Exception, match="stopped between"):
+                stream(stop_after_rows=True)
+            assert state.archive().count() == before
+            load_once(state, spark.read.schema(schemas.LOG).parquet(log), NOW)
+        if k % 2:
+            load_once(state, spark.read.schema(schemas.LOG).parquet(log), NOW, crash_before_commit=True)
+            load_once(state, spark.read.schema(schemas.LOG).parquet(log), NOW)
+        else:
+            stream()
+    one = ArchiveState.create(spark, f"{tmp_path}/one", T.read_offsets(spark, sf001))
+    load_once(one, T.read_log(spark, sf001, "log_records"), NOW)
+    assert sorted(map(str, state.archive().collect())) == sorted(map(str, one.archive().collect()))
+    offsets = lambda s: sorted((r.partition_id, r.max_offset) for r in s.offsets().collect())
+    assert offsets(state) == offsets(one)
+
+
+def test_compaction_changes_no_row(spark, sf001, tmp_path):
+    slices = _sliced(spark, sf001, tmp_path)
+    state = ArchiveState.create(spark, f"{tmp_path}/state")
+    for rows in slices[:3]:
+        load_once(state, rows, NOW)
+    load_once(state, slices[3], NOW, crash_before_commit=True)
+    before, old = sorted(map(str, state.archive().collect())), state.archive()
+    assert state.compact() == 3 and state.compact() == 0
+    assert sorted(map(str, state.archive().collect())) == sorted(map(str, old.collect())) == before
+    folders = SA.current_folders(spark, state.archive_dir, lambda load: False)
+    files = [f for f in os.listdir(folders[0]) if f.endswith(".orc")]
+    assert len(folders) == 1 and len(files) == 1
+    stored = [(r.wigos_id or "", r.observed_property or "") for r in spark.read.orc(f"{folders[0]}/{files[0]}").collect()]
+    assert stored == sorted(stored)
+    SA.write_archive(old.limit(5), state.archive_dir, "from_v000000")  # a replay of a load that was taken in
+    assert state.archive().count() == len(before)
+    load_once(state, slices[3], NOW)
+    assert state.compact() == 1
+    assert state.archive().count() == A.archive_rows(T.read_log(spark, sf001, "log_records")).count()

@@ -7,6 +7,7 @@ import os
 import duckdb
 import pytest
 
+from obsflow.operators import comparisons_sql as CQ
 from obsflow.operators import metrics_sql as MQ
 from obsflow.operators import reports_sql as Q
 from obsflow.plans import jobs
@@ -35,6 +36,8 @@ CASES = {
     "host_failure_rates": MQ.HOST_FAILURE_RATES_SQL,
     "download_latency": MQ.DOWNLOAD_LATENCY_SQL,
     "cache_reliability": MQ.CACHE_RELIABILITY_SQL,
+    "neighbour_check": CQ.NEIGHBOUR_CHECK_SQL,
+    "synoptic_table": CQ.SYNOPTIC_TABLE_SQL,
 }
 
 
