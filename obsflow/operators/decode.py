@@ -13,10 +13,11 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from obsflow.functions import json as J
 from obsflow.functions.text import payload_text
@@ -56,8 +57,12 @@ def feature_fields(f: Column) -> dict[str, Column]:
 
 
 def with_features(verified: DataFrame) -> DataFrame:
-    """Add ``features`` (null for an undecodable body) to verified reports."""
-    return J.add_once(verified, "features", features_of(F.col("body")))
+    """Add ``features`` (null for an undecodable body) to verified reports.
+
+    They come from ``decoded`` where a decoder has been at work, else from ``body``.
+    """
+    body = F.encode("decoded", "UTF-8") if "decoded" in verified.columns else F.col("body")
+    return J.add_once(verified, "features", features_of(body)).drop("decoded")
 
 
 def decode_reports(with_feats: DataFrame, carry: Iterable[str] = ()) -> DataFrame:
@@ -84,35 +89,32 @@ def observation_keys(decoded: DataFrame) -> DataFrame:
     return decoded.select("key", "data_id", F.col("position").alias("i"))
 
 
-FEATURE_JSON = T.StructType(
-    [
-        T.StructField("data_id", T.StringType()),
-        T.StructField("features_json", T.StringType()),
-    ]
-)
-
-
-def decode_with(verified: DataFrame, decoder: Callable[[bytes], list[str]]) -> DataFrame:
-    """Decode bodies with a Python ``decoder`` returning each feature as JSON text.
+def decode_with(verified: DataFrame, decoder: Callable[[bytes], Iterable[str]]) -> DataFrame:
+    """``verified`` with ``decoded``, what a Python ``decoder`` makes of each body: a JSON list of the features it returns.
 
-    The decoder runs once per report inside Arrow batches on the executors;
-    a report it cannot decode gets a null ``features`` value instead of failing
-    the job.  The result has the ``features`` column of :func:`with_features`.
+    The decoder returns each feature as JSON text.  It runs once per report
+    inside Arrow batches on the executors; a report it cannot decode has null
+    instead of failing the job.  A missing package does fail it.  ``body`` is null
+    afterwards: it stays where it was decoded.
     """
 
-    def run(batches):
-        for pdf in batches:
-            out = []
-            for body in pdf["body"]:
-                try:
-                    feats = list(decoder(bytes(body))) if body is not None else None
-                    out.append(None if feats is None else "[" + ",".join(feats) + "]")
-                except ImportError:  # a missing package is no fault of the report
-                    raise
-                except Exception:
-                    out.append(None)
-            yield pd.DataFrame({"data_id": pdf["data_id"], "features_json": out})
-
-    decoded = verified.select("data_id", "body").mapInPandas(run, FEATURE_JSON)
-    parsed = decoded.withColumn("features", J.as_array(J.parse_document(F.col("features_json"))))
-    return verified.drop("features").join(parsed.select("data_id", "features"), "data_id", "left")
+    def text(body: bytes | None) -> str | None:
+        try:
+            return None if body is None else "[" + ",".join(decoder(body)) + "]"
+        except ImportError:  # no fault of the report
+            raise
+        except Exception:
+            return None
+
+    rows = verified.drop("decoded")
+    at = rows.columns.index("body")
+    schema = T.StructType([*rows.schema.fields]).add("decoded", "string")
+    arrow = to_arrow_schema(schema)
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
+        for batch in batches:
+            found = pa.array((text(b.as_py()) for b in batch.column(at)), pa.string())
+            columns = [pa.nulls(batch.num_rows, pa.binary()) if i == at else c for i, c in enumerate(batch.columns)]
+            yield pa.RecordBatch.from_arrays([c.cast(t) for c, t in zip([*columns, found], arrow.types)], schema=arrow)
+
+    return rows.mapInArrow(run, schema)

@@ -1,14 +1,12 @@
 """Live download of data files with failover, as a distributed job.
 
-Reports without inline content try their sorted cache links in order.  The
-job runs in rounds: round ``k`` downloads link ``k`` of every report that no
-earlier link served, so no link is tried after a success and none twice.
-Each round is one ``mapInPandas`` pass: every task holds one HTTP session
-and a bounded thread pool, downloads run with a timeout and a size cap, and
-only ``http``/``https`` URLs (optionally on an allow-list of hosts) are
-fetched, because URLs come from untrusted messages.  Each round's results are
-written to the reliable checkpoint folder before the next round starts, so
-a retried task or a later action never downloads a file again.
+Reports without inline content try their sorted cache links in order, all within
+one task: the first link that serves the file ends the search, so no link is tried
+after a success and none twice.  Every task holds one session and downloads for
+several reports at a time, with a timeout and, if given, a limit on size.  Only
+``http``/``https`` URLs (optionally on an allow-list of hosts) are fetched,
+because URLs come from untrusted messages.  What was downloaded is written once to
+the shared scratch folder, and everything after reads it from there.
 
 The result has the shape of :func:`obsflow.operators.content.link_attempts`
 and plugs into the rest of the chain unchanged.
@@ -27,10 +25,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from obsflow.functions.urls import authority
-from obsflow.session import cut_lineage
+from obsflow.session import as_table
 
 TIMEOUT_S = 10.0
 THREADS_PER_TASK = 8
+REPORTS_AT_ONCE = 32  # whose files a task holds in memory before it passes them on
 
 # fetch(url) -> (ok, body or None, elapsed_ms or None)
 Fetcher = Callable[[str], tuple[bool, bytes | None, float | None]]
@@ -88,53 +87,36 @@ def http_fetcher(
     return make
 
 
-def _round(candidates: DataFrame, make_fetcher: Callable[[], Fetcher], threads: int) -> DataFrame:
-    def run(batches):
-        fetch = make_fetcher()
-        with ThreadPoolExecutor(max_workers=threads) as pool:
-            for pdf in batches:
-                results = list(pool.map(fetch, pdf["url"]))
-                yield pd.DataFrame(
-                    {
-                        "data_id": pdf["data_id"],
-                        "attempt": pdf["attempt"].astype("int32"),
-                        "url": pdf["url"],
-                        "ok": [r[0] for r in results],
-                        "elapsed_ms": [r[2] for r in results],
-                        "body": [r[1] for r in results],
-                    }
-                )
-
-    return candidates.mapInPandas(run, RESULT)
-
-
 def fetch_attempts_live(
     survivors: DataFrame, make_fetcher: Callable[[], Fetcher], threads: int = THREADS_PER_TASK, spread: int | None = None
 ) -> DataFrame:
-    """Download link after link until each report is served or out of links.
+    """Download each report's file from the first of its links that serves it.
 
     Returns one row per link tried: ``data_id``, ``attempt``, ``url``,
-    ``host``, ``ok``, ``elapsed_ms``, ``body``.  Candidate links are spread
-    round-robin over ``spread`` tasks (default: the session's parallelism),
-    so a few busy reports or hosts do not pile up in one task.
+    ``host``, ``ok``, ``elapsed_ms``, ``body``.  Reports are dealt out evenly
+    over ``spread`` tasks (default: the session's parallelism), so a busy host
+    does not pile up in one task.  A task that fails downloads its reports
+    again; once the table is written, nothing does.
     """
-    spark = survivors.sparkSession
-    slots = spread or spark.sparkContext.defaultParallelism
-    links = cut_lineage(
-        survivors.where(~F.col("content_present")).select(
-            "data_id", F.posexplode("cache_links").alias("pos", "url")
-        )
-    )
-    done = spark.createDataFrame([], RESULT)
-    served = spark.createDataFrame([], "data_id string")
-    k = 0
-    while True:
-        candidates = links.where(F.col("pos") == k).join(served, "data_id", "left_anti")
-        candidates = candidates.select("data_id", (F.col("pos") + 1).cast("int").alias("attempt"), "url")
-        if candidates.isEmpty():
-            break
-        tried = cut_lineage(_round(candidates.repartition(slots), make_fetcher, threads))
-        done = done.unionByName(tried)
-        served = served.unionByName(tried.where("ok").select("data_id"))
-        k += 1
-    return done.withColumn("host", authority(F.col("url")))
+
+    def tried(fetch: Fetcher, data_id: str, links: Iterable[str]) -> list[tuple]:
+        rows = []
+        for attempt, url in enumerate(links, 1):
+            ok, body, elapsed_ms = fetch(url)
+            rows.append((data_id, attempt, url, ok, elapsed_ms, body if ok else None))
+            if ok:
+                break
+        return rows
+
+    def run(batches: Iterable[pd.DataFrame]) -> Iterable[pd.DataFrame]:
+        fetch = make_fetcher()
+        with ThreadPoolExecutor(max_workers=threads) as pool:
+            for pdf in batches:
+                for start in range(0, len(pdf), REPORTS_AT_ONCE):
+                    some = pdf.iloc[start : start + REPORTS_AT_ONCE]
+                    found = pool.map(lambda report: tried(fetch, *report), zip(some["data_id"], some["cache_links"]))
+                    yield pd.DataFrame([row for rows in found for row in rows], columns=RESULT.names).astype({"attempt": "int32"})
+
+    slots = spread or survivors.sparkSession.sparkContext.defaultParallelism
+    reports = survivors.where(~F.col("content_present")).select("data_id", "cache_links").repartition(slots)
+    return as_table(reports.mapInPandas(run, RESULT), "downloads").withColumn("host", authority(F.col("url")))

@@ -10,6 +10,7 @@ plan runs on a static frame or inside ``foreachBatch`` of a stream.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -23,6 +24,7 @@ from obsflow.functions.topics import DEFAULT_FILTERS, centre_of
 from obsflow.operators import content as C
 from obsflow.operators import decode as D
 from obsflow.operators import dedup
+from obsflow.operators.fetch import Fetcher, fetch_attempts_live
 from obsflow.operators.flatten import coordinates_ok
 from obsflow.functions.text import is_blank
 from obsflow.operators.ingest import OK, Ingested, attach_meta, backfill_data_id, filter_topics, parse_messages
@@ -118,16 +120,21 @@ def _dead(df: DataFrame, stage, reason, detail, data) -> DataFrame:
 
 @dataclass
 class Pipeline:
-    """Lazy frames of one run of the chain over ``raw`` and a mirror table.
+    """Lazy frames of one run of the chain over ``raw``.
 
-    ``responses`` (one row per URL: url, served, served_body, elapsed_ms)
-    stands for what the caches answer; build it from a mirror table with
-    :func:`obsflow.operators.content.mirror_by_url` or from a live fetch
-    with :func:`obsflow.operators.fetch.fetch_urls`.
+    Files come from ``responses`` (one row per URL: url, served, served_body,
+    elapsed_ms), which :func:`obsflow.operators.content.mirror_by_url` makes of a
+    mirror table, or live through ``fetcher``, which makes the function that
+    downloads a URL for each task (see :mod:`obsflow.operators.fetch`).
+
+    Content is a JSON list of features unless a ``decoder`` is given, which turns
+    a file's bytes into the JSON text of each feature.
     """
 
     raw: DataFrame
-    responses: DataFrame
+    responses: DataFrame | None = None
+    fetcher: Callable[[], Fetcher] | None = None
+    decoder: Callable[[bytes], Iterable[str]] | None = None
     filters: str = DEFAULT_FILTERS
     require_altitude: bool = True
     # How the parsed messages and the verified reports are kept for the many
@@ -212,6 +219,8 @@ class Pipeline:
 
     @cached_property
     def attempts(self) -> DataFrame:
+        if self.fetcher:
+            return fetch_attempts_live(self.survivors, self.fetcher)
         return C.link_attempts(self.survivors, self.responses)
 
     @cached_property
@@ -225,7 +234,8 @@ class Pipeline:
 
     @cached_property
     def with_features(self) -> DataFrame:
-        return D.with_features(self.verified.where(F.col("outcome") == C.OK))
+        ok = self.verified.where(F.col("outcome") == C.OK)
+        return D.with_features(self._keep(D.decode_with(ok, self.decoder), "decoded-reports") if self.decoder else ok)
 
     @cached_property
     def features(self) -> DataFrame:
@@ -308,7 +318,7 @@ class Pipeline:
         return union_dead_letters(
             _dead(ing, "ingest", F.col("status"), None, F.col("source_json")),
             _dead(invalid, "dedup", "non valid", F.array_join("violations", ","), F.col("source_json")),
-            self.content_letters(content.unionByName(undecodable.drop("features"))),
+            self.content_letters(content.drop("body").unionByName(undecodable.drop("features", "body"))),
             _dead(self.unparsable, "flatten", "unparsable", F.col("key"), F.to_json(F.col("_f"))),
         )
 

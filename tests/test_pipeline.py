@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 import brute
 from obsflow.plans import jobs
-from obsflow.plans.pipeline import pipeline_from_mirror
+from obsflow.plans.pipeline import Pipeline, pipeline_from_mirror
 from obsflow.sources import tables as T
 
 
@@ -124,7 +124,7 @@ def test_fetch_attempts_stop_at_first_success(spark, sf01):
         assert (f.body is not None) == rows[-1].ok
 
 
-def test_live_fetch_rounds_match_mirror(spark, sf001):
+def test_live_fetch_matches_mirror(spark, sf001):
     """A fetcher answering from the mirror table gives the mirror join's attempts."""
     import pandas as pd
 
@@ -177,11 +177,27 @@ def test_python_decoder_matches_jvm_decoding(spark, sf001):
     p = pipeline_from_mirror(T.scan_raw_messages(spark, sf001), T.read_mirror_files(spark, sf001))
     ok = p.verified.where(G.col("outcome") == OK)
     jvm = D.decode_reports(D.with_features(ok))
-    py = D.decode_reports(D.decode_with(ok, decoder))
+    py = D.decode_reports(D.with_features(D.decode_with(ok, decoder)))
     cols = ["key", "name", "value", "units", "result_time", "coordinates"]
     assert sorted(py.select(*cols).collect()) == sorted(jvm.select(*cols).collect())
 
 
+def test_chain_with_given_fetcher_and_decoder(spark, sf001):
+    """Files from a fetcher and features from a decoder, neither of which the chain knows, give the usual records."""
+    import json as js
+
+    import brute
+
+    served = brute.served_files(pd.read_parquet(f"{sf001}/mirror_files.parquet").to_dict("records"))
+    raw = T.scan_raw_messages(spark, sf001)
+    usual = pipeline_from_mirror(raw, T.read_mirror_files(spark, sf001))
+    other = Pipeline(raw, fetcher=lambda: lambda url: (url in served, served.get(url), 1.0), decoder=lambda body: map(js.dumps, js.loads(body)))
+    rows = lambda df: sorted(map(str, df.collect()))
+    assert rows(other.observations) == rows(usual.observations)
+    letters = lambda p: rows(p.dead_letters().drop("data"))
+    assert letters(other) == letters(usual)
+
+
 def test_funnels_add_up(spark, sf01):
     p = pipeline_from_mirror(T.scan_raw_messages(spark, sf01), T.read_mirror_files(spark, sf01))
     for f in (p.funnel_by_centre(), p.funnel_by_station()):
