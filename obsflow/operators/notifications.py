@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from obsflow.functions import json as J
+from obsflow.functions.codecs import base64_text
 from obsflow.session import built_once
 
 
@@ -51,12 +52,24 @@ def _fields(doc: str) -> dict[str, Column]:
     }
 
 
-def with_content(doc: Column, content: Column) -> Column:
-    """The document as a map of its keys, with ``content`` (a struct) in place of ``properties.content``."""
-    others = lambda v, name: F.map_filter(J.as_object(v), lambda key, _: key != name)
-    one = lambda name, v: F.create_map(F.lit(name), F.to_variant_object(v))
-    properties = F.map_concat(others(J.field(doc, "properties"), "content"), one("content", content))
-    return F.map_concat(others(doc, "properties"), one("properties", properties))
+def with_keys(doc: Column, values: dict[str, Column], properties: dict[str, Column]) -> Column:
+    """The document as a map of its keys, with ``values`` set in it and ``properties`` in its ``properties``.
+
+    A column that is null leaves the key as it was.
+    """
+    empty = J.as_object(F.parse_json(F.lit("{}")))
+
+    def put(keys: Column, new: dict[str, Column]) -> Column:
+        added = F.map_from_entries(F.filter(F.array(*[F.struct(F.lit(k), v) for k, v in new.items()]), lambda e: e["col2"].isNotNull()))
+        return F.map_concat(F.map_filter(F.coalesce(keys, empty), lambda k, _: ~F.map_contains_key(added, k)), added)
+
+    inner = put(J.as_object(J.field(doc, "properties")), properties)
+    return put(J.as_object(doc), values | {"properties": F.to_variant_object(inner)})
+
+
+def embedded(body: Column) -> Column:
+    """A file as the ``content`` of a notification."""
+    return F.to_variant_object(F.struct(F.lit("base64").alias("encoding"), F.length(body).alias("size"), base64_text(body).alias("value")))
 
 
 # Columns carried from each surviving copy to the content and decode stages.

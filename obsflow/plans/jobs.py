@@ -9,6 +9,8 @@ session's shared scratch folder and return what they wrote, read back.
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,7 +32,7 @@ from obsflow.operators.notifications import canonical_links as canonical_column
 from obsflow.operators.notifications import with_fields
 from obsflow.operators.stage import apply_stage as apply_stage_fn
 from obsflow.operators.validate import validate_notifications as validate_fn
-from obsflow.plans import recovery
+from obsflow.plans import recovery, topics
 from obsflow.plans.pipeline import OBSERVATION_COLUMNS, Pipeline, pipeline_from_mirror
 from obsflow.session import run_dir
 from obsflow.sinks import archive as SA
@@ -336,6 +338,14 @@ def dead_letter_summary(spark: SparkSession, d: str) -> DataFrame:
     )
 
 
+def publish_stage_topics(spark: SparkSession, d: str) -> DataFrame:
+    """What every stage publishes in one run of the chain, read back from its topic."""
+    chain, target = _pipeline(spark, d), run_dir(spark, "topics")
+    topics.publish_stages(chain, target, "1")
+    read = [topics.read_topic(chain, target, stage).select(F.lit(stage).alias("stage"), "key", "value") for stage in topics.STAGES]
+    return functools.reduce(DataFrame.unionByName, read)
+
+
 def stage_counters(spark: SparkSession, d: str) -> DataFrame:
     return _pipeline(spark, d).stage_counters()
 

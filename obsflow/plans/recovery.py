@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from obsflow.functions import codecs
 from obsflow.functions import json as J
-from obsflow.operators.notifications import with_content
+from obsflow.operators.notifications import embedded, with_keys
 from obsflow.operators.recovery import recover_lost
 from obsflow.plans.pipeline import Pipeline
 from obsflow.sinks.dead_letters import write_dead_letters
@@ -26,8 +25,7 @@ def recover_lost_reports(pipeline: Pipeline, target: str) -> DataFrame:
     found = spark.read.parquet(f"{target}/reports")
 
     texts = pipeline.message_texts(found.where("recovered"))
-    content = F.struct(F.lit("base64").alias("encoding"), F.length("body").alias("size"), codecs.base64_text(F.col("body")).alias("value"))
-    value = F.to_json(with_content(J.parse_document(F.col("source_json")), content))
+    value = F.to_json(with_keys(J.parse_document(F.col("source_json")), {}, {"content": embedded(F.col("body"))}))
     notifications = found.where("recovered").join(texts, ["partition", "offset"]).select("data_id", value.alias("value"))
     write_keyed_json(notifications, "data_id", f"{target}/recovered", value="value")
 
