@@ -25,3 +25,23 @@ def parse_iso_timestamp(text: Column) -> Column:
     zone = F.when((zone == "") | (zone == "Z"), F.lit("+00:00")).otherwise(zone)
     normal = F.concat(date, F.lit("T"), clock, F.lit("."), frac, zone)
     return F.when(shaped, F.try_to_timestamp(normal, F.lit(_PATTERN)))
+
+
+DAY_US = 86_400_000_000
+HOUR_US = 3_600_000_000
+
+
+def utc_start(time: Column, step_us: int) -> Column:
+    """Microseconds since 1970 of the last whole ``step_us`` at or before a timestamp."""
+    micros = F.unix_micros(time)
+    return micros - F.pmod(micros, F.lit(step_us))
+
+
+def utc_day(time: Column) -> Column:
+    """The UTC date of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date((utc_start(time, DAY_US) / DAY_US).cast("int"))
+
+
+def utc_hour(time: Column) -> Column:
+    """The start of the UTC hour of a timestamp, whatever the session's time zone."""
+    return F.timestamp_micros(utc_start(time, HOUR_US))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from obsflow.functions.timestamps import parse_iso_timestamp
+from obsflow.functions.timestamps import parse_iso_timestamp, utc_day, utc_hour
 from obsflow.functions.topics import centre_of
 from obsflow.functions.urls import authority
 
@@ -47,7 +47,7 @@ def cache_reliability(attempts: DataFrame) -> DataFrame:
 def host_failure_rates(attempts: DataFrame, timeout_ms: float = TIMEOUT_MS) -> DataFrame:
     failed = ~F.col("ok")
     return (
-        attempts.groupBy("host", F.date_trunc("hour", "fetched_at").alias("hour"))
+        attempts.groupBy("host", utc_hour(F.col("fetched_at")).alias("hour"))
         .agg(
             F.count("*").alias("attempts"),
             F.count(F.when(failed, 1)).alias("failures"),
@@ -128,7 +128,7 @@ def distinct_stations_approx(valid: DataFrame) -> DataFrame:
     """Distinct stations per centre and UTC day from mergeable HLL sketches."""
     staged = valid.select(
         centre_of(F.col("meta_topic")).alias("centre"),
-        F.to_date("meta_time_received").alias("day"),
+        utc_day(F.col("meta_time_received")).alias("day"),
         "station",
     )
     return staged.groupBy("centre", "day").agg(

@@ -18,6 +18,8 @@ from obsflow import schemas
 from obsflow.functions import json as J
 from obsflow.functions.codecs import decode_content as decode_column
 from obsflow.functions.codecs import digest
+from obsflow.functions.text import is_blank
+from obsflow.functions.timestamps import utc_day
 from obsflow.operators import archive as A
 from obsflow.operators import comparisons as CP
 from obsflow.operators import content as C
@@ -34,7 +36,8 @@ from obsflow.operators.stage import apply_stage as apply_stage_fn
 from obsflow.operators.validate import validate_notifications as validate_fn
 from obsflow.plans import recovery, topics
 from obsflow.plans.pipeline import OBSERVATION_COLUMNS, Pipeline, pipeline_from_mirror
-from obsflow.session import run_dir
+from obsflow.plans.stage_run import finish_stage, write_counters
+from obsflow.session import as_table, run_dir
 from obsflow.sinks import archive as SA
 from obsflow.sinks.dead_letters import write_dead_letters
 from obsflow.sinks.keyed_json import write_keyed_json
@@ -105,17 +108,27 @@ def payload_text(spark: SparkSession, d: str) -> DataFrame:
     return I.with_payload_text(_raw(spark, d)).select("partition", "offset", "text", "is_valid")
 
 
-def drop_blank(spark: SparkSession, d: str) -> DataFrame:
+def drop_blank(spark: SparkSession, d: str, target: str | None = None) -> DataFrame:
+    """Messages that are not blank; how many are goes to ``target``."""
+    write_counters(_raw(spark, d), target or run_dir(spark, "drop-blank"), {"nr_emptymessages_total": is_blank(F.col("payload"))})
     return I.drop_blank(_raw(spark, d))
 
 
-def parse_messages(spark: SparkSession, d: str) -> DataFrame:
-    parsed = I.parse_messages(I.drop_blank(_raw(spark, d)))
-    return parsed.select("partition", "offset", "status", F.to_json("doc").alias("doc"))
+def parse_messages(spark: SparkSession, d: str, target: str | None = None) -> DataFrame:
+    """Every message that is not blank with the outcome of parsing it; those that fail are dead letters in ``target``."""
+    parsed = I.parse_messages(I.drop_blank(_raw(spark, d))).select("partition", "offset", "status", F.to_json("doc").alias("doc"), "source_json")
+    failed, none = F.col("status") != I.OK, F.lit(None)
+    counters = {"nr_invalidjson_total": failed}
+    stored = finish_stage(parsed, target or run_dir(spark, "parse"), counters, "ingest", failed, F.col("status"), none, F.col("source_json"))
+    return stored.drop("source_json")
 
 
-def backfill_data_id(spark: SparkSession, d: str) -> DataFrame:
-    return I.backfill_data_id(_parsed_ok(spark, d)).select("partition", "offset", "data_id", "data_id_generated")
+def backfill_data_id(spark: SparkSession, d: str, target: str | None = None) -> DataFrame:
+    """The id of every parsed message; how many had to be made up goes to ``target``."""
+    filled = I.backfill_data_id(_parsed_ok(spark, d)).select("partition", "offset", "data_id", "data_id_generated")
+    filled = as_table(filled, "data-ids")
+    write_counters(filled, target or run_dir(spark, "backfill"), {"nr_messageswithoutdataid_total": F.col("data_id_generated")})
+    return filled
 
 
 def attach_meta(spark: SparkSession, d: str) -> DataFrame:
@@ -150,8 +163,13 @@ def apply_stage(spark: SparkSession, d: str) -> DataFrame:
 # ------------------------------------------------------------ validate, dedup
 
 
-def validate_notifications(spark: SparkSession, d: str) -> DataFrame:
-    return _validated(spark, d).select("partition", "offset", "data_id", "valid", "violations")
+def validate_notifications(spark: SparkSession, d: str, target: str | None = None) -> DataFrame:
+    """Every notification with the rules it fails; those that fail any are dead letters in ``target``."""
+    checked = _validated(spark, d).select("partition", "offset", "data_id", "valid", "violations", "source_json")
+    failed, rules = ~F.col("valid"), F.array_join("violations", ",")
+    counters = {"invalid_messages_total": failed}
+    stored = finish_stage(checked, target or run_dir(spark, "validate"), counters, "dedup", failed, F.lit("non valid"), rules, F.col("source_json"))
+    return stored.drop("source_json")
 
 
 def rule_failure_counts(spark: SparkSession, d: str) -> DataFrame:
@@ -183,7 +201,7 @@ def dedup_scoped(spark: SparkSession, d: str) -> DataFrame:
 
 
 def dedup_scoped_by_day(spark: SparkSession, d: str) -> DataFrame:
-    return dedup.dedup_scoped(_valid(spark, d), [F.to_date("meta_time_received")])
+    return dedup.dedup_scoped(_valid(spark, d), [utc_day(F.col("meta_time_received"))])
 
 
 def copy_spread(spark: SparkSession, d: str) -> DataFrame:
@@ -245,13 +263,26 @@ def fetch_attempts(spark: SparkSession, d: str) -> DataFrame:
     return C.fetch_attempts(_pipeline(spark, d).attempts)
 
 
-def embed_content(spark: SparkSession, d: str) -> DataFrame:
-    return C.embed_content(_pipeline(spark, d).fetched).select("data_id", "encoding", "value", "size", "fetched")
-
-
-def verify_integrity(spark: SparkSession, d: str) -> DataFrame:
-    embedded = C.embed_content(_pipeline(spark, d).fetched)
-    return C.verify_integrity(embedded).select("data_id", "method", "error")
+def embed_content(spark: SparkSession, d: str, target: str | None = None) -> DataFrame:
+    """Content of every report that has any; the others are dead letters in ``target``."""
+    chain = _pipeline(spark, d)
+    fetched = as_table(chain.fetched, "fetched-reports")
+    lost = C.unavailable(fetched).withColumn("outcome", F.lit(C.UNAVAILABLE))
+    write_dead_letters(chain.content_letters(lost), f"{target or run_dir(spark, 'embed')}/dead_letters")
+    return C.embed_content(fetched).select("data_id", "encoding", "value", "size", "fetched")
+
+
+def verify_integrity(spark: SparkSession, d: str, target: str | None = None) -> DataFrame:
+    """The first check that each report's content fails, if any; such reports are dead letters in ``target``."""
+    chain = _pipeline(spark, d)
+    checked = C.verify_integrity(C.embed_content(chain.fetched)).select("data_id", "method", "error", "partition", "offset")
+    whole = checked.join(chain.message_texts(chain.survivors), ["partition", "offset"], "left")
+    failed = F.col("error").isNotNull()
+    counters = {"integrity_errors_total": failed}
+    stored = finish_stage(
+        whole, target or run_dir(spark, "integrity"), counters, "content", failed, F.lit("integrity error"), F.col("error"), F.col("source_json")
+    )
+    return stored.select("data_id", "method", "error")
 
 
 def integrity_errors_by_method(spark: SparkSession, d: str) -> DataFrame:
@@ -363,16 +394,35 @@ def scan_json_log(spark: SparkSession, d: str) -> DataFrame:
     return FL.scan_json_log(FL.parse_values(_obs_log(spark, d)))
 
 
-def drop_unparsable(spark: SparkSession, d: str) -> DataFrame:
-    return FL.drop_unparsable(FL.parse_values(_obs_log(spark, d))).select("partition", "offset", "ok", "n_coords")
+def drop_unparsable(spark: SparkSession, d: str, target: str | None = None) -> DataFrame:
+    """Whether each observation has its three coordinates; those without are dead letters in ``target``."""
+    judged = FL.drop_unparsable(FL.parse_values(_obs_log(spark, d))).select("partition", "offset", "ok", "n_coords", F.col("value").cast("string").alias("text"))
+    failed = ~F.col("ok")
+    counters = {"records_not_parsed_total": failed}
+    stored = finish_stage(
+        judged, target or run_dir(spark, "coordinates"), counters, "flatten", failed, F.lit("unparsable"), F.col("n_coords"), F.col("text")
+    )
+    return stored.drop("text")
 
 
 def record_key(spark: SparkSession, d: str) -> DataFrame:
     return FL.record_keys(FL.parse_values(_obs_log(spark, d)))
 
 
-def flatten_observation_log(spark: SparkSession, d: str) -> DataFrame:
-    return FL.flatten_observations(FL.parse_values(_obs_log(spark, d)))
+def flatten_observation_log(spark: SparkSession, d: str, target: str | None = None) -> DataFrame:
+    """Flat records of the observation topic, also written under their key; what gives none is a dead letter in ``target``."""
+    parsed = FL.drop_unparsable(FL.parse_values(_obs_log(spark, d)))
+    fields = FL.flat_text_fields(F.col("doc"))
+    flat = parsed.select(
+        "partition", "offset", FL.observation_record_key(F.col("doc")).alias("record_key"), *[fields[c].alias(c) for c in FL.FLAT_TEXT_COLUMNS],
+        "ok", "n_coords", F.when(~F.col("ok"), F.col("value").cast("string")).alias("text"),
+    )
+    failed = ~F.col("ok")
+    stored = finish_stage(
+        flat, target or run_dir(spark, "flatten"), {"records_not_parsed_total": failed, "records_committed_total": F.col("ok")}, "flatten", failed,
+        F.lit("unparsable"), F.col("n_coords"), F.col("text"), "record_key", FL.FLAT_TEXT_COLUMNS,
+    )
+    return stored.where("ok").drop("ok", "n_coords", "text")
 
 
 # ------------------------------------------------------------ record topic
@@ -397,15 +447,20 @@ def join_new_offsets_inner(spark: SparkSession, d: str) -> DataFrame:
 
 
 def offsets_bootstrap(spark: SparkSession, d: str) -> DataFrame:
-    log = _log(spark, d)
-    return A.offsets_bootstrap(log, F.lit(_latest_log_time(log)))
+    """An offsets table that starts every partition from its first row, stored and read back."""
+    log, folder = _log(spark, d), run_dir(spark, "offsets")
+    SA.sink_offsets(spark, A.offsets_bootstrap(log, F.lit(_latest_log_time(log))), folder, "replace")
+    return SA.read_offsets_table(spark, folder)
 
 
 def offsets_advance(spark: SparkSession, d: str) -> DataFrame:
-    log = _log(spark, d)
-    offsets = T.read_offsets(spark, d)
-    new_rows = A.join_new_offsets(log, offsets)
-    return A.offsets_advance(new_rows, offsets, F.lit(_latest_log_time(log)))
+    """The offsets after a load of all new rows, stored as the next version of the table and read back."""
+    log, folder = _log(spark, d), run_dir(spark, "offsets")
+    SA.sink_offsets(spark, T.read_offsets(spark, d), folder, "replace")
+    offsets = SA.read_offsets_table(spark, folder)
+    advanced = A.offsets_advance(A.join_new_offsets(log, offsets), offsets, F.lit(_latest_log_time(log)))
+    SA.write_offsets_table(spark, advanced, folder)
+    return SA.read_offsets_table(spark, folder)
 
 
 def count_recent(spark: SparkSession, d: str) -> DataFrame:

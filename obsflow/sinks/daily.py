@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from obsflow.operators.comparisons import utc_day
+from obsflow.functions.timestamps import utc_day
 from obsflow.session import dirs_with
 
 RUN = "run="
