@@ -76,7 +76,7 @@ class BitSlicedIndex:
                 equal, value = ones, value | 1 << bit
             else:
                 wanted, equal = wanted - found, equal & ~plane
-        margin = ((1 << self.cut) - 1) * int(np.abs(query).sum()) >> self.cut
+        margin = ((1 << self.cut) - 1) * sum(map(int, np.abs(query))) >> self.cut
         least = max(0, value - margin) if int(np.bitwise_count(allowed).sum()) > k else 0
         over, equal = np.zeros_like(allowed), allowed
         for bit, plane in zip(reversed(range(len(slices))), reversed(slices)):
@@ -87,6 +87,13 @@ class BitSlicedIndex:
         return np.flatnonzero(np.unpackbits((over | equal).view(np.uint8), count=len(self.rows), bitorder="little"))
 
 
+def _products(rows: np.ndarray, query: np.ndarray) -> np.ndarray:
+    """Exact inner products; an OverflowError if one does not fit 64 bits."""
+    if (np.abs(rows.astype(float)) @ np.abs(query.astype(float))).max(initial=0) < 2.0**62:
+        return rows @ query
+    return np.array([sum(a * b for a, b in zip(row, query.tolist())) for row in rows.tolist()], dtype=np.int64)
+
+
 def _best(rows: pa.Table, queries: pa.Table, k: int) -> pa.Table:
     """The ``k`` best rows of one block for each query of another."""
     read = lambda t: (t["id"].to_numpy(), t["v"].combine_chunks().flatten().to_numpy().reshape(t.num_rows, -1))
@@ -101,7 +108,7 @@ def _best(rows: pa.Table, queries: pa.Table, k: int) -> pa.Table:
             for own in range(*np.searchsorted(ids, [query_id, query_id + 1])):
                 allowed[own // 64] &= ~(np.uint64(1) << np.uint64(own % 64))
             near = index.top(query, k, allowed)
-            score = vectors[near] @ query
+            score = _products(vectors[near], query)
             best = np.lexsort((ids[near], -score))[:k]
             out[0] += [query_id] * len(best)
             out[1] += ids[near][best].tolist()
@@ -123,6 +130,8 @@ def top_inner_products(
     ties go to the smaller id, and a row is no match for the query with its
     own id.  Vectors that are null or hold a null or non-finite component, and
     rows without an id, take no part; vectors only match those of their length.
+    A component of 2**62 or more after scaling is an error, and so is a score
+    that does not fit 64 bits.
 
     Rows and queries are dealt into blocks of about fixed size and every block
     of queries meets every block of rows, so no task holds all of either.
@@ -132,7 +141,8 @@ def top_inner_products(
     def prepared(df: DataFrame) -> DataFrame:
         v = F.col(vector_col)
         whole = df.where(F.col(id_col).isNotNull() & v.isNotNull() & F.forall(v, finite) & (F.size(v) > 0))
-        ints = F.transform(v, lambda x: F.floor(x.cast("double") * scale))
+        scaled = lambda x: x.cast("double") * scale
+        ints = F.transform(v, lambda x: F.when(F.abs(scaled(x)) < 2.0**62, F.floor(scaled(x))).otherwise(F.raise_error(F.lit("a component is too large for exact scores")).cast("long")))
         return whole.select(F.col(id_col).cast("long").alias("id"), ints.alias("v"), F.size(v).alias("n"))
 
     rows, asked = prepared(vectors), prepared(queries)

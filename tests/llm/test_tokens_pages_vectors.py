@@ -107,6 +107,17 @@ def test_top_products_with_ties_and_wide_values(spark, monkeypatch):
         assert [(r.vec_id, r.score) for r in sorted(found) if r.query_id == query] == [(i, score[i]) for i in best]
 
 
+def test_products_of_very_large_components(spark):
+    rows = [(1, [2.0**40, -(2.0**40), 3.0]), (2, [2.0**21, 2.0**21, 5.0]), (3, [-1.0, 2.0, 0.0]), (4, [2.0**22, 0.0, 0.0])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = bit_sliced.top_inner_products(table, table.where("vec_id = 4"), k=5, scale=1).collect()
+    assert [(r.vec_id, r.score) for r in sorted(found, key=lambda r: r["rank"])] == [(1, 2**62), (2, 2**43), (3, -(2**22))]
+    for row in ([1e300, 0.0, 0.0], [2.0**60, 0.0, 0.0]):
+        huge = table.unionByName(spark.createDataFrame([(5, row)], table.schema))
+        with pytest.raises(Exception, match="too large"):
+            bit_sliced.top_inner_products(huge, table.where("vec_id = 4"), k=5, scale=1).collect()
+
+
 PAGE = """<html><head><title>t</title></head><body><header>Site</header><nav><ul><li>a</li><li>b</li></ul></nav>
 <div class="cookie-notice">We use cookies</div><main><article><h1>Title &amp; {0}</h1><p>One <b>bo</b>ld {0}<br>line<div class="ad">Buy</div>
 <p>Two &lt;b&gt; {0}</p><script>var a = "</p>";</script><section class="comments"><p>Nice {0}</p></section></article></main>
@@ -119,6 +130,24 @@ def test_main_text_of_pages(spark):
     assert found == {i: f"Title & {i}\n\nOne bold {i} line\n\nTwo <b> {i}" for i in range(12)} | {12: "", 13: "just text"}
 
 
+def test_wrapper_tells_notices_from_article_parts(spark):
+    page = """<html><body><div class="top">Site</div><div class="story"><h1>Title {0}</h1><p>First {0} {1}</p><div class="x7">Read our new terms <a>here</a></div>
+<div class="social history"><p>Own part {0} {1}</p></div><div class="share">Tell friends {0}</div><p>Last {0} {1}</p></div></body></html>"""
+    long = " ".join(["word"] * 30)
+    pages = [(i, f"http://one.example/{i}", page.format(i, long)) for i in range(8)]
+    found = {r.page_id: r.text for r in wrappers.extract_main_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert found == {i: f"Title {i}\n\nFirst {i} {long}\n\nOwn part {i} {long}\n\nLast {i} {long}" for i in range(8)}
+    # Copies of one page have no text in common with others, so all of it is the article's.
+    copies = [(i, "http://one.example/a", page.format(1, long)) for i in range(8)]
+    found = {r.text for r in wrappers.extract_main_text(spark.createDataFrame(copies, "page_id long, url string, html string")).collect()}
+    assert len(found) == 1 and f"Own part 1 {long}" in found.pop()
+
+
+def test_long_elements_fold():
+    joined = wrappers.page_wrapper("<table>" + "".join("<tr>" + "".join(f"<td>{i}</td><th><b>{j}</b></th><td><i>x</i></td>" + "<p>" * (j % 2) for j in range(5)) + "</tr>" for i in range(4)) + "</table>")
+    assert [p[0] for p in joined] == ["<", "+", ">"]
+
+
 def test_wrapper_has_optional_and_repeated_groups():
     first = wrappers.page_wrapper("<ul><li>a</li><li>b</li></ul><p>x</p>")
     second = wrappers.page_wrapper("<ul><li>a</li><li>c</li><li>d</li></ul><b>new</b><p>x</p>")
