@@ -124,20 +124,24 @@ def unavailable(fetched: DataFrame) -> DataFrame:
 
 
 def integrity_error(
-    integrity_present, method, body, size_checked, declared_size, declared_digest
+    integrity_present, method, body, size_checked, declared_size, declared_digest, required: bool = True
 ):
-    """First failing check as text, or null when every check passes."""
+    """First failing check as text, or null when every check passes.
+
+    Unless ``required``, a report without a digest only needs content that
+    decodes and has its declared size; a digest that is given must still match.
+    """
     m = F.lower(method)
     supported = F.coalesce(m.isin(*codecs.SUPPORTED_METHODS), F.lit(False))
     size_ok = ~size_checked | F.coalesce(F.length(body).cast("bigint") == declared_size, F.lit(False))
     need_digest = integrity_present & supported & body.isNotNull() & size_ok
     d = codecs.digest(F.when(need_digest, m), F.when(need_digest, body))
     return (
-        F.when(~integrity_present, F.lit(NO_INTEGRITY))
-        .when(~supported, F.lit(UNSUPPORTED))
+        F.when(~integrity_present & F.lit(required), F.lit(NO_INTEGRITY))
+        .when(integrity_present & ~supported, F.lit(UNSUPPORTED))
         .when(body.isNull(), F.lit(UNDECODABLE))
         .when(~size_ok, F.lit(SIZE_MISMATCH))
-        .when(~F.coalesce(d == declared_digest, F.lit(False)), F.lit(CHECKSUM_MISMATCH))
+        .when(integrity_present & ~F.coalesce(d == declared_digest, F.lit(False)), F.lit(CHECKSUM_MISMATCH))
     )
 
 
@@ -159,7 +163,7 @@ def verify_integrity(embedded: DataFrame) -> DataFrame:
     return with_body.withColumn("method", F.lower("integrity_method")).withColumn("error", err)
 
 
-def verify_content(fetched: DataFrame) -> DataFrame:
+def verify_content(fetched: DataFrame, require_integrity: bool = True) -> DataFrame:
     """Outcome per survivor: ``unavailable``, an integrity error, or ``ok``.
 
     Inline content is decoded by its encoding; downloaded files are used as
@@ -176,6 +180,7 @@ def verify_content(fetched: DataFrame) -> DataFrame:
         F.col("content_present"),
         F.col("content_size"),
         F.col("integrity_value"),
+        require_integrity,
     )
     no_file = ~F.col("content_present") & F.col("body").isNull()
     outcome = F.when(no_file, F.lit(UNAVAILABLE)).otherwise(F.coalesce(err, F.lit(OK)))

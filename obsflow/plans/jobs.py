@@ -26,15 +26,17 @@ from obsflow.operators import content as C
 from obsflow.operators import decode as D
 from obsflow.operators import dedup
 from obsflow.operators import flatten as FL
+from obsflow.operators import history
 from obsflow.operators import ingest as I
 from obsflow.operators import metrics as M
 from obsflow.operators import records as R
 from obsflow.operators import reports as RP
+from obsflow.operators import weather
 from obsflow.operators.notifications import canonical_links as canonical_column
 from obsflow.operators.notifications import with_fields
 from obsflow.operators.stage import apply_stage as apply_stage_fn
 from obsflow.operators.validate import validate_notifications as validate_fn
-from obsflow.plans import recovery, topics
+from obsflow.plans import fates, recovery, topics
 from obsflow.plans.pipeline import OBSERVATION_COLUMNS, Pipeline, pipeline_from_mirror
 from obsflow.plans.stage_run import finish_stage, write_counters
 from obsflow.session import as_table, run_dir
@@ -377,6 +379,21 @@ def publish_stage_topics(spark: SparkSession, d: str) -> DataFrame:
     return functools.reduce(DataFrame.unionByName, read)
 
 
+def message_fates(spark: SparkSession, d: str) -> DataFrame:
+    """For senders: what became of each message, and which copy was kept in its place."""
+    return fates.message_fates(_pipeline(spark, d))
+
+
+def duplicate_link_health(spark: SparkSession, d: str) -> DataFrame:
+    """For each cache host, how far the links that duplicates add to reports can be relied on."""
+    return fates.duplicate_link_health(_pipeline(spark, d))
+
+
+def unsigned_report_gain(spark: SparkSession, d: str) -> DataFrame:
+    """For each centre, what accepting reports without a digest would add."""
+    return fates.unsigned_report_gain(pipeline_from_mirror(_raw(spark, d), T.read_mirror_files(spark, d), require_integrity=False))
+
+
 def stage_counters(spark: SparkSession, d: str) -> DataFrame:
     return _pipeline(spark, d).stage_counters()
 
@@ -551,6 +568,33 @@ def synoptic_table(spark: SparkSession, d: str) -> DataFrame:
     return CP.synoptic_table(R.records(_log(spark, d)))
 
 
+def pressure_map(spark: SparkSession, d: str) -> DataFrame:
+    """Sea-level pressure every 5 degrees at each synoptic time."""
+    recs = R.records(_log(spark, d))
+    return weather.pressure_map(CP.synoptic_table(recs), RP.station_directory(recs))
+
+
+def daily_precipitation(spark: SparkSession, d: str) -> DataFrame:
+    """Precipitation of each station and day, no hour counted twice."""
+    return weather.daily_precipitation(R.records(_log(spark, d)))
+
+
+def contradictory_reports(spark: SparkSession, d: str) -> DataFrame:
+    """Reports whose quantities contradict each other."""
+    return weather.contradictory_reports(R.records(_log(spark, d)))
+
+
+def observation_versions(spark: SparkSession, d: str) -> DataFrame:
+    """Every value an observation had and when it was known: the archived part of the log first, then the rest as a later load."""
+    log, folder = _log(spark, d), run_dir(spark, "history")
+    stored = T.read_offsets(spark, d).groupBy(F.col("partition_id").alias("partition")).agg(F.max("max_offset").alias("max_offset"))
+    archived = F.coalesce(F.col("offset") <= F.col("max_offset"), F.lit(False))
+    split = log.join(stored, "partition", "left")
+    for load in (archived, ~archived):
+        history.add_to_history(R.records(split.where(load)), folder)
+    return history.read_history(spark, folder)
+
+
 def property_unit_audit(spark: SparkSession, d: str) -> DataFrame:
     return RP.property_unit_audit(R.records(_log(spark, d)))
 

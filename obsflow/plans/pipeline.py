@@ -68,6 +68,12 @@ COUNTERS = [
     ("flatten", "records_committed_total"),
 ]
 
+# What can become of a report whose content passes all checks.
+UNREADABLE, NO_RECORDS, ARCHIVED = "unreadable", "no records", "archived"
+
+# How times are written in dead letters: to the microsecond, so that a replay gets them back whole.
+LETTER_TIMES = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
 _CARRY = [
     "partition",
     "offset",
@@ -85,6 +91,7 @@ def _report_json() -> F.Column:
     return F.to_json(
         F.struct(
             "data_id",
+            "data_id_generated",
             "message_id",
             "meta_topic",
             "meta_broker",
@@ -98,7 +105,8 @@ def _report_json() -> F.Column:
             "content_size",
             "cache_links",
             F.col("source_json").alias("notification"),
-        )
+        ),
+        {"timestampFormat": LETTER_TIMES},
     )
 
 
@@ -129,14 +137,23 @@ class Pipeline:
 
     Content is a JSON list of features unless a ``decoder`` is given, which turns
     a file's bytes into the JSON text of each feature.
+
+    With ``reports``, the chain starts from surviving reports instead of messages
+    (see :mod:`obsflow.plans.replay`); ``source_json`` holds their notifications.
     """
 
-    raw: DataFrame
+    raw: DataFrame | None
     responses: DataFrame | None = None
     fetcher: Callable[[], Fetcher] | None = None
     decoder: Callable[[bytes], Iterable[str]] | None = None
     filters: str = DEFAULT_FILTERS
     require_altitude: bool = True
+    # Whether a report without a digest is rejected.
+    require_integrity: bool = True
+    # Coordinates are longitude, latitude.  An archive filled by a reader that took
+    # them the other way round gets matching rows with ``legacy_axis_order``.
+    legacy_axis_order: bool = False
+    reports: DataFrame | None = None
     # How the parsed messages and the verified reports are kept for the many
     # outputs read from them: "table" (the default: compressed Parquet in the
     # shared scratch folder, which readers can prune to the columns they need),
@@ -215,7 +232,7 @@ class Pipeline:
 
     @cached_property
     def survivors(self) -> DataFrame:
-        return dedup.dedup_notifications(self.valid)
+        return dedup.dedup_notifications(self.valid) if self.reports is None else self.reports.drop("source_json", "hrefs")
 
     @cached_property
     def attempts(self) -> DataFrame:
@@ -229,7 +246,7 @@ class Pipeline:
 
     @cached_property
     def verified(self) -> DataFrame:
-        checked = C.verify_content(self.fetched)
+        checked = C.verify_content(self.fetched, self.require_integrity)
         return self._keep(checked, "verified-reports") if self.keep_verified else checked
 
     @cached_property
@@ -267,14 +284,15 @@ class Pipeline:
     def observations(self) -> DataFrame:
         f = self.features.where(self._coords_ok())
         c = F.col("coordinates")
+        longitude, latitude = (1, 0) if self.legacy_axis_order else (0, 1)
         return f.select(
             "key",
             record_key(F.col("wigos_station_identifier"), F.col("data_id"), F.col("result_time")).alias("record_key"),
             F.col("wigos_station_identifier").alias("wigos_id"),
             parse_iso_timestamp(F.col("result_time")).alias("result_time"),
             "phenomenon_time",
-            F.get(c, 1).alias("latitude"),
-            F.get(c, 0).alias("longitude"),
+            F.get(c, latitude).alias("latitude"),
+            F.get(c, longitude).alias("longitude"),
             F.get(c, 2).alias("altitude"),
             F.col("name").alias("observed_property"),
             F.col("value").alias("observed_value"),
@@ -294,9 +312,23 @@ class Pipeline:
         Later stages do without the text; the few rows that need it again get it
         from the staged messages.
         """
-        wanted = self.staged.join(rows.select("partition", "offset"), ["partition", "offset"], "left_semi")
+        messages = self.staged if self.reports is None else self.reports
+        wanted = messages.join(rows.select("partition", "offset"), ["partition", "offset"], "left_semi")
         return wanted.groupBy("partition", "offset").agg(F.min("source_json").alias("source_json"))
 
+    def report_results(self) -> DataFrame:
+        """What became of each report: ``outcome`` and the number of its ``records``.
+
+        The outcome is that of the content checks; a report that passes them is
+        ``unreadable``, has ``no records`` or is ``archived``.
+        """
+        kept = ["data_id", "partition", "offset", "meta_topic", "integrity_present"]
+        usable = F.filter("features", lambda f: coordinates_ok(J.field(f, "geometry", "coordinates"), self.require_altitude))
+        failed = self.verified.where(F.col("outcome") != C.OK).select(*kept, "outcome", F.lit(0).cast("long").alias("records"))
+        passed = self.with_features.select(*kept, F.when(F.col("features").isNotNull(), F.size(usable)).cast("long").alias("n"))
+        result = F.when(F.col("n").isNull(), F.lit(UNREADABLE)).when(F.col("n") == 0, F.lit(NO_RECORDS)).otherwise(F.lit(ARCHIVED))
+        return failed.unionByName(passed.select(*kept, result.alias("outcome"), F.coalesce("n", F.lit(0)).cast("long").alias("records")))
+
     def content_letters(self, reports: DataFrame) -> DataFrame:
         """Dead letters of verified reports: a bad outcome, or content that is no list of features."""
         failed = F.col("outcome") != C.OK
@@ -311,15 +343,19 @@ class Pipeline:
         The data of a report that failed at its content holds its whole
         notification and merged links, so it can be run again from there.
         """
-        ing = self.ingested.rejected
-        invalid = self.validated.where(~F.col("valid"))
         content = self.verified.where(F.col("outcome") != C.OK)
         undecodable = self.with_features.where(F.col("features").isNull())
-        return union_dead_letters(
-            _dead(ing, "ingest", F.col("status"), None, F.col("source_json")),
-            _dead(invalid, "dedup", "non valid", F.array_join("violations", ","), F.col("source_json")),
+        late = [
             self.content_letters(content.drop("body").unionByName(undecodable.drop("features", "body"))),
             _dead(self.unparsable, "flatten", "unparsable", F.col("key"), F.to_json(F.col("_f"))),
+        ]
+        if self.reports is not None:
+            return union_dead_letters(*late)
+        invalid = self.validated.where(~F.col("valid"))
+        return union_dead_letters(
+            _dead(self.ingested.rejected, "ingest", F.col("status"), None, F.col("source_json")),
+            _dead(invalid, "dedup", "non valid", F.array_join("violations", ","), F.col("source_json")),
+            *late,
         )
 
     def stage_counters(self) -> DataFrame:

@@ -10,6 +10,7 @@ import pytest
 from obsflow.operators import comparisons_sql as CQ
 from obsflow.operators import metrics_sql as MQ
 from obsflow.operators import reports_sql as Q
+from obsflow.operators import weather_sql as WQ
 from obsflow.plans import jobs
 
 TABLES = ["raw_messages", "mirror_files", "observation_log", "log_records", "archive_offsets", "fetch_log"]
@@ -38,6 +39,8 @@ CASES = {
     "cache_reliability": MQ.CACHE_RELIABILITY_SQL,
     "neighbour_check": CQ.NEIGHBOUR_CHECK_SQL,
     "synoptic_table": CQ.SYNOPTIC_TABLE_SQL,
+    "contradictory_reports": WQ.CONTRADICTORY_REPORTS_SQL,
+    "pressure_map": WQ.PRESSURE_MAP_SQL,
 }
 
 
