@@ -9,6 +9,10 @@ leaves the altitude null.
 
 from __future__ import annotations
 
+import functools
+import operator
+from collections.abc import Iterator
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -135,3 +139,22 @@ def scan_json_log(parsed: DataFrame) -> DataFrame:
         J.string_of(J.field(doc, "data", "id")).alias("feature_id"),
         J.string_of(J.field(doc, "data", "properties", "wigos_station_identifier")).alias("station"),
     )
+
+
+def log_batches(log: DataFrame, max_rows: int) -> Iterator[DataFrame]:
+    """The log from its earliest offset on, in parts of at most ``max_rows`` rows.
+
+    A part is a range of offsets in each partition, so it needs no sort, and the
+    bounds reach the scan.  Every row is in exactly one part.
+    """
+    if max_rows < 1:
+        raise ValueError("max_rows must be at least 1")
+    # One row for each partition of the log.
+    bounds = log.groupBy("partition").agg(F.min("offset").alias("first"), F.max("offset").alias("last")).orderBy("partition").collect()
+    share = max(1, max_rows // max(1, len(bounds)))
+    together = max_rows // share
+    for at in range(0, len(bounds), together):
+        some = bounds[at : at + together]
+        for k in range(max(b["last"] - b["first"] for b in some) // share + 1):
+            ranges = [F.col("partition").eqNullSafe(b["partition"]) & F.col("offset").between(b["first"] + k * share, b["first"] + (k + 1) * share - 1) for b in some]
+            yield log.where(functools.reduce(operator.or_, ranges))

@@ -407,8 +407,15 @@ def funnel_by_station(spark: SparkSession, d: str) -> DataFrame:
     return _pipeline(spark, d).funnel_by_station()
 
 
-def scan_json_log(spark: SparkSession, d: str) -> DataFrame:
-    return FL.scan_json_log(FL.parse_values(_obs_log(spark, d)))
+def scan_json_log(spark: SparkSession, d: str, max_rows: int | None = None) -> DataFrame:
+    """The identifying fields of every observation; with ``max_rows``, read and stored in batches of no more rows."""
+    log = _obs_log(spark, d)
+    if max_rows is None:
+        return FL.scan_json_log(FL.parse_values(log))
+    target = run_dir(spark, "log-batches")
+    for k, batch in enumerate(FL.log_batches(log, max_rows)):
+        FL.scan_json_log(FL.parse_values(batch)).write.parquet(f"{target}/batch={k}")
+    return spark.read.parquet(target)
 
 
 def drop_unparsable(spark: SparkSession, d: str, target: str | None = None) -> DataFrame:
