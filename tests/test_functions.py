@@ -2,6 +2,7 @@ import base64
 import datetime as dt
 import gzip
 import hashlib
+import json
 
 from pyspark.sql import functions as F
 
@@ -12,6 +13,8 @@ from obsflow.functions.text import is_blank, payload_text
 from obsflow.functions.timestamps import parse_iso_timestamp
 from obsflow.functions.topics import centre_of, filter_regex, topic_matches
 from obsflow.functions.urls import authority
+from obsflow.operators.decode import features_of
+from obsflow.operators.notifications import with_keys
 
 
 def one_col(spark, values, expr, ddl="v string"):
@@ -153,3 +156,13 @@ def test_record_key_and_uuid(spark):
     ids = [r[0] for r in df.select(stable_uuid(F.col("a"), F.col("b"), F.col("c"))).collect()]
     assert all(len(i) == 36 and i == i.lower() and i[14] == "5" for i in ids)
     assert ids[0] != ids[1]
+
+
+def test_a_document_is_parsed_once_per_row(spark, capsys):
+    texts = spark.createDataFrame([('{"a": 1, "properties": {"b": 2}}',), ("no json",)], "v string")
+    document = J.parse_document(F.col("v"))
+    changed = with_keys(document, {"a": F.lit("x").cast("variant")}, {"c": F.lit(3).cast("variant")})
+    for column in (document, J.parse_object(F.col("v")), features_of(F.encode("v", "UTF-8")), changed):
+        texts.select(column.alias("c")).explain()
+        assert capsys.readouterr().out.count("parseJson") == 1
+    assert json.loads(texts.select(F.to_json(changed)).first()[0]) == {"a": "x", "properties": {"b": 2, "c": 3}}
