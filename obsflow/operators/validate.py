@@ -202,19 +202,19 @@ def rule_columns(doc: Column, data_id_generated: Column) -> dict[str, Column]:
     v3 = geometry.isNotNull() & _geometry(geometry)
 
     props_obj = J.is_object(props) | (props.isNull() & gen)
-    data_id_ok = gen | J.is_string(J.field(props, "data_id"))
+    data_id_ok = gen | J.is_string(J.field(doc, "properties", "data_id"))
     v4 = (
         props_obj
-        & J.is_string(J.field(props, "pubtime"))
+        & J.is_string(J.field(doc, "properties", "pubtime"))
         & data_id_ok
-        & _opt(J.field(props, "metadata_id"), J.is_string)
-        & _opt(J.field(props, "producer"), J.is_string)
-        & _opt(J.field(props, "cache"), J.is_boolean)
+        & _opt(J.field(doc, "properties", "metadata_id"), J.is_string)
+        & _opt(J.field(doc, "properties", "producer"), J.is_string)
+        & _opt(J.field(doc, "properties", "cache"), J.is_boolean)
     )
 
-    dt = J.field(props, "datetime")
-    start = J.field(props, "start_datetime")
-    end = J.field(props, "end_datetime")
+    dt = J.field(doc, "properties", "datetime")
+    start = J.field(doc, "properties", "start_datetime")
+    end = J.field(doc, "properties", "end_datetime")
     interval = start.isNotNull() & end.isNotNull()
     v5 = (
         props_obj
@@ -224,7 +224,7 @@ def rule_columns(doc: Column, data_id_generated: Column) -> dict[str, Column]:
         & _opt(end, J.is_string)
     )
 
-    integrity = J.field(props, "integrity")
+    integrity = J.field(doc, "properties", "integrity")
     v6 = props_obj & _opt(
         integrity,
         lambda v: J.is_object(v)
@@ -232,7 +232,7 @@ def rule_columns(doc: Column, data_id_generated: Column) -> dict[str, Column]:
         & J.is_string(J.field(v, "value")),
     )
 
-    content = J.field(props, "content")
+    content = J.field(doc, "properties", "content")
     v7 = props_obj & _opt(
         content,
         lambda v: J.is_object(v)
