@@ -204,3 +204,8 @@ def test_compaction_changes_no_row(spark, sf001, tmp_path):
     load_once(state, slices[3], NOW)
     assert state.compact() == 1
     assert state.archive().count() == A.archive_rows(T.read_log(spark, sf001, "log_records")).count()
+
+
+def test_one_task_can_sort_the_rows_of_a_file():
+    # Rows take some twenty times as much memory as they do in a compacted file.
+    assert 20 * SA.FILE_BYTES < 1 << 30
