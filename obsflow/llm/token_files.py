@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from obsflow.llm import range_coder
 from obsflow.llm.tokens import library_encoder, slices
+from obsflow.session import broadcast_if_small
 
 SEGMENTS = "part int, segment int, n_ids long, doc_ids array<long>, doc_tokens array<long>, payload binary"
 
@@ -56,8 +57,9 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        library_encoder.cache_clear()  # a worker that wrote files before still holds its words
         for batch in batches:
-            for row in batch.to_pylist():
+            for row in (batch.slice(i, 1).to_pylist()[0] for i in range(batch.num_rows)):
                 ids, sizes = range_coder.decode(row["payload"]).astype("<u4"), np.array(row["doc_tokens"], np.int64)
                 ends = np.cumsum(sizes)
                 own = [ids[end - size : end].tobytes() for end, size in zip(ends, sizes)]
@@ -69,5 +71,6 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     # One row for each file, then one for each segment of a file: both far fewer than documents.
     parts = segments.groupBy("part").agg(F.sum("n_ids").alias("n_ids")).select("part", before(Window.orderBy("part")).alias("part_start"))
     starts = segments.select("part", "segment", before(Window.partitionBy("part").orderBy("segment")).alias("own_start")).join(parts, "part")
-    placed = segments.join(starts, ["part", "segment"]).select("doc_ids", "doc_tokens", "payload", (F.col("part_start") + F.col("own_start")).alias("start"))
+    # The starts go to the payloads: those are nearly all of the data.
+    placed = segments.join(broadcast_if_small(starts), ["part", "segment"]).select("doc_ids", "doc_tokens", "payload", (F.col("part_start") + F.col("own_start")).alias("start"))
     return placed.mapInArrow(run, "doc_id long, start long, n_tokens long, ids binary")

@@ -153,3 +153,17 @@ def test_wrapper_has_optional_and_repeated_groups():
     second = wrappers.page_wrapper("<ul><li>a</li><li>c</li><li>d</li></ul><b>new</b><p>x</p>")
     joined = wrappers.align(first, second)
     assert "".join(map(wrappers.shape, joined)) == "<ul+(<li#>li)>ul?(<b)?(#)?(>b)<p#>p"
+
+
+def test_payloads_of_token_files_are_not_shuffled(spark, tmp_path, capsys):
+    docs = spark.createDataFrame([(i, f"word {i}") for i in range(20)], "doc_id long, text string")
+    token_files.write_token_files(docs, f"{tmp_path}/ids", os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), 0)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = token_files.read_token_files(spark, f"{tmp_path}/ids")
+        found.explain()
+        payloads = capsys.readouterr().out.split("MapInArrow")[1]
+        assert payloads.index("BroadcastHashJoin") < payloads.index("Exchange")
+        assert found.count() == 20
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
