@@ -11,10 +11,11 @@ decodes, size matches (inline content), digest matches.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from obsflow.functions import codecs
+from obsflow.functions import json as J
 from obsflow.functions.urls import authority
 
 TIMEOUT_MS = 10_000.0
@@ -145,13 +146,18 @@ def integrity_error(
     )
 
 
+def _with_bytes(df: DataFrame, name: str, body: Column) -> DataFrame:
+    """Add ``body`` as column ``name``, decoded once per row although every check refers to it."""
+    return J.add_once(df.withColumn("_bytes", body), name, F.col("_bytes")).drop("_bytes")
+
+
 def verify_integrity(embedded: DataFrame) -> DataFrame:
     """Check every embedded report: method, decoding, size, digest.
 
     Adds ``method`` (lower-cased), ``decoded`` (the bytes) and ``error``.
     """
     decoded = codecs.decode_content(F.col("encoding"), F.col("value"))
-    with_body = embedded.withColumn("decoded", decoded)
+    with_body = _with_bytes(embedded, "decoded", decoded)
     err = integrity_error(
         F.col("integrity_present"),
         F.col("integrity_method"),
@@ -172,7 +178,7 @@ def verify_content(fetched: DataFrame, require_integrity: bool = True) -> DataFr
     """
     inline_body = codecs.decode_content(F.col("content_encoding"), F.col("content_value"))
     body = F.when(F.col("content_present"), inline_body).otherwise(F.col("body"))
-    staged = fetched.withColumn("_body", body)
+    staged = _with_bytes(fetched, "_body", body)
     err = integrity_error(
         F.col("integrity_present"),
         F.col("integrity_method"),

@@ -257,7 +257,10 @@ class Pipeline:
     @cached_property
     def features(self) -> DataFrame:
         """One row per decoded feature, with the variant ``_f`` kept for dead letters."""
-        ok = self.with_features.where(F.col("features").isNotNull())
+        return self._features_of(self.with_features)
+
+    def _features_of(self, reports: DataFrame) -> DataFrame:
+        ok = reports.where(F.col("features").isNotNull())
         exploded = ok.select("data_id", *_CARRY, F.posexplode("features").alias("position", "_f"))
         fields = D.feature_fields(F.col("_f"))
         return exploded.select(
@@ -273,16 +276,25 @@ class Pipeline:
     def decoded(self) -> DataFrame:
         return self.features.drop("_f")
 
-    def _coords_ok(self) -> F.Column:
-        return coordinates_ok(J.field(F.col("_f"), "geometry", "coordinates"), self.require_altitude)
+    def _coords_ok(self, feature: F.Column) -> F.Column:
+        return coordinates_ok(J.field(feature, "geometry", "coordinates"), self.require_altitude)
+
+    @cached_property
+    def flawed(self) -> DataFrame:
+        """Verified reports whose content is no list of features, or that have a feature without usable coordinates.
+
+        They are few and kept, so that dead letters decode the content of all reports once.
+        """
+        flaw = F.col("features").isNull() | F.exists("features", lambda f: ~self._coords_ok(f))
+        return self._keep(self.with_features.where(flaw).drop("body"), "flawed-reports")
 
     @cached_property
     def unparsable(self) -> DataFrame:
-        return self.features.where(~self._coords_ok())
+        return self._features_of(self.flawed).where(~self._coords_ok(F.col("_f")))
 
     @cached_property
     def observations(self) -> DataFrame:
-        f = self.features.where(self._coords_ok())
+        f = self.features.where(self._coords_ok(F.col("_f")))
         c = F.col("coordinates")
         longitude, latitude = (1, 0) if self.legacy_axis_order else (0, 1)
         return f.select(
@@ -323,7 +335,7 @@ class Pipeline:
         ``unreadable``, has ``no records`` or is ``archived``.
         """
         kept = ["data_id", "partition", "offset", "meta_topic", "integrity_present"]
-        usable = F.filter("features", lambda f: coordinates_ok(J.field(f, "geometry", "coordinates"), self.require_altitude))
+        usable = F.filter("features", self._coords_ok)
         failed = self.verified.where(F.col("outcome") != C.OK).select(*kept, "outcome", F.lit(0).cast("long").alias("records"))
         passed = self.with_features.select(*kept, F.when(F.col("features").isNotNull(), F.size(usable)).cast("long").alias("n"))
         result = F.when(F.col("n").isNull(), F.lit(UNREADABLE)).when(F.col("n") == 0, F.lit(NO_RECORDS)).otherwise(F.lit(ARCHIVED))
@@ -344,9 +356,9 @@ class Pipeline:
         notification and merged links, so it can be run again from there.
         """
         content = self.verified.where(F.col("outcome") != C.OK)
-        undecodable = self.with_features.where(F.col("features").isNull())
+        undecodable = self.flawed.where(F.col("features").isNull())
         late = [
-            self.content_letters(content.drop("body").unionByName(undecodable.drop("features", "body"))),
+            self.content_letters(content.drop("body").unionByName(undecodable.drop("features"))),
             _dead(self.unparsable, "flatten", "unparsable", F.col("key"), F.to_json(F.col("_f"))),
         ]
         if self.reports is not None:
@@ -359,35 +371,43 @@ class Pipeline:
         )
 
     def stage_counters(self) -> DataFrame:
-        """The outcome counter of every stage, zero included, in one job."""
-
-        def tally(df: DataFrame, stage: str, metric: str, delta: int = 1) -> DataFrame:
-            return df.select(F.lit(stage).alias("stage"), F.lit(metric).alias("metric"), F.lit(delta).alias("d"))
-
-        parts = [
-            tally(self.ingested.blank, *COUNTERS[0]),
-            tally(self.ingested.rejected, *COUNTERS[1]),
-            tally(self.ingested.notifications.where("data_id_generated"), *COUNTERS[2]),
-            tally(self.validated.where(~F.col("valid")), *COUNTERS[3]),
-            tally(self.valid, *COUNTERS[4]),
-            tally(self.survivors, *COUNTERS[4], -1),
-            tally(self.attempts.where(~F.col("ok")), *COUNTERS[5]),
-            tally(self.verified.where(F.col("outcome").isin(*C.INTEGRITY_ERRORS)), *COUNTERS[6]),
-            tally(self.with_features.where(F.col("features").isNull()), *COUNTERS[7]),
-            tally(self.unparsable, *COUNTERS[8]),
-            tally(self.observations, *COUNTERS[9]),
-        ]
-        tallies = parts[0]
-        for p in parts[1:]:
-            tallies = tallies.unionByName(p)
-        sums = tallies.groupBy("stage", "metric").agg(F.sum("d").alias("n"))
+        """The outcome counter of every stage, zero included, from one look at the messages and two at the reports."""
+
+        def totals(df: DataFrame, **counts: F.Column) -> DataFrame:
+            return df.agg(*[n.cast("bigint").alias(metric) for metric, n in counts.items()]).unpivot([], list(counts), "metric", "d")
+
+        is_kind = lambda kind: F.count_if(F.col("kind") == kind)
+        messages = totals(
+            self.staged,
+            nr_emptymessages_total=is_kind("blank"),
+            nr_invalidjson_total=is_kind("rejected"),
+            nr_messageswithoutdataid_total=F.count_if(F.col("kind").isin("valid", "invalid") & F.col("data_id_generated")),
+            invalid_messages_total=is_kind("invalid"),
+            duplicate_messages_total=is_kind("valid"),
+        )
+        # Every valid message that is not a report of its own is a copy; every link tried but the one that served failed.
+        reports = totals(
+            self.verified,
+            duplicate_messages_total=-F.count("*"),
+            content_fetching_errors_total=F.sum(F.col("attempts") - F.col("served_url").isNotNull().cast("int")),
+            integrity_errors_total=F.count_if(F.col("outcome").isin(*C.INTEGRITY_ERRORS)),
+        )
+        size = lambda features: F.sum(F.when(F.col("features").isNotNull(), F.size(features)))
+        usable = size(F.filter("features", self._coords_ok))
+        contents = totals(
+            self.with_features,
+            decoding_errors_total=F.count_if(F.col("features").isNull()),
+            records_not_parsed_total=size(F.col("features")) - usable,
+            records_committed_total=usable,
+        )
+        sums = messages.unionByName(reports).unionByName(contents).groupBy("metric").agg(F.sum("d").alias("n"))
         spark = self.raw.sparkSession
         names = spark.createDataFrame(
             [(s, m, i) for i, (s, m) in enumerate(COUNTERS)], "stage string, metric string, ord int"
         )
         return (
             F.broadcast(names)
-            .join(sums, ["stage", "metric"], "left")
+            .join(sums, "metric", "left")
             .select("stage", "metric", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"), "ord")
             .orderBy("ord")
             .drop("ord")
