@@ -1,14 +1,16 @@
 """Costly steps of the chain run once per row or report, however many outputs read them."""
 
 import base64
+import datetime as dt
 import hashlib
+import json
 
 from pyspark.sql import functions as F
 
+from obsflow import schemas
 from obsflow.functions.timestamps import parse_iso_timestamp
 from obsflow.operators import content as C
-from obsflow.plans.pipeline import pipeline_from_mirror
-from obsflow.sources import tables as T
+from obsflow.plans.pipeline import Pipeline
 
 FETCHED = "content_present boolean, content_encoding string, content_value string, content_size long, integrity_present boolean, integrity_method string, integrity_value string, body binary"
 
@@ -26,16 +28,37 @@ def test_checks_decode_content_once(spark):
     assert [r.outcome for r in checked.orderBy("content_size").collect()] == [C.OK, C.SIZE_MISMATCH]
 
 
-def test_counters_and_letters_share_passes(spark, odd):
-    chain = pipeline_from_mirror(T.scan_raw_messages(spark, odd), T.read_mirror_files(spark, odd))
+def _message(name: str, offset: int, body: bytes | None) -> tuple:
+    """A notification made up for the test, with ``body`` inline or, without one, with two links."""
+    digest = lambda b: {"method": "sha256", "value": base64.b64encode(hashlib.sha256(b).digest()).decode()}
+    properties = {"data_id": name, "pubtime": "2026-01-01T00:00:00Z", "datetime": "2026-01-01T00:00:00Z", "integrity": digest(body or b"[]")}
+    if body is not None:
+        properties["content"] = {"encoding": "base64", "size": len(body), "value": base64.b64encode(body).decode()}
+    links = [{"rel": "canonical", "href": f"https://{host}.example/{name}"} for host in ("a", "b")]
+    doc = {"id": name, "type": "Feature", "version": "v04", "geometry": None, "properties": properties, "links": links}
+    topic = "cache/a/wis2/zz-test/data/core/weather/surface-based-observations/synop"
+    return topic, json.dumps(doc).encode(), "broker", dt.datetime(2026, 1, 1), 0, offset
+
+
+def test_counters_and_letters_share_passes(spark):
+    feature = lambda *at: {"geometry": {"coordinates": at}, "properties": {"name": "t", "value": 1}}
+    mixed = json.dumps([feature(1, 2, 3), feature(1, 2), feature(4, 5, 6)]).encode()
+    sent = [("mixed", mixed), ("mixed", mixed), ("no list", b"{}"), ("second link", None), ("no link", None)]
+    raw = spark.createDataFrame([_message(name, i, body) for i, (name, body) in enumerate(sent)], schemas.RAW_MESSAGES)
+    responses = spark.createDataFrame([("https://b.example/second link", True, b"[]", 1.0)], "url string, served boolean, served_body binary, elapsed_ms double")
+    chain = Pipeline(raw=raw, responses=responses)
     assert _plan(chain.stage_counters()).count("parseJson(") == 1
     assert _plan(chain.dead_letters()).count("parseJson(") == 0  # read from the few reports that were kept
-    counts = {r.metric: r.n for r in chain.stage_counters().collect()}
-    features = chain.features.select(chain._coords_ok(F.col("_f")).alias("ok"))
-    assert counts["records_committed_total"] == features.where("ok").count() == chain.observations.count()
-    assert counts["records_not_parsed_total"] == features.where("not ok").count() == chain.unparsable.count()
-    assert counts["duplicate_messages_total"] == chain.valid.count() - chain.survivors.count()
-    assert counts["content_fetching_errors_total"] == chain.attempts.where(~F.col("ok")).count()
+    counts = {r.metric: r.n for r in chain.stage_counters().collect() if r.n}
+    assert counts == {
+        "duplicate_messages_total": 1,
+        "content_fetching_errors_total": 3,
+        "decoding_errors_total": 1,
+        "records_not_parsed_total": 1,
+        "records_committed_total": 2,
+    }
+    letters = sorted((r.stage, r.reason) for r in chain.dead_letters().collect())
+    assert letters == [("content", "unavailable"), ("decode", "undecodable"), ("flatten", "unparsable")]
 
 
 def test_timestamps_need_no_time_zone_of_the_session(spark):
