@@ -41,7 +41,7 @@ def features_of(body: Column) -> Column:
 
 def feature_fields(f: Column) -> dict[str, Column]:
     """Typed fields of one feature, each null when absent or of another JSON type."""
-    text = lambda key: J.string_of(J.field(f, "properties", key))
+    text = lambda key: J.string_of(f, "properties", key)
     coords = J.field(f, "geometry", "coordinates")
     return {
         "wigos_station_identifier": text("wigos_station_identifier"),

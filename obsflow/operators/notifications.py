@@ -16,38 +16,56 @@ def canonical_links(doc: Column) -> Column:
     Repeats are kept and links without a string ``href`` skipped; the array is
     empty when ``links`` is absent, not an array or has no canonical link.
     """
-    links = J.array_or_empty(J.field(doc, "links"))
-    canonical = F.filter(
-        links,
-        lambda l: F.coalesce(J.string_of(J.field(l, "rel")) == "canonical", F.lit(False))
-        & J.is_string(J.field(l, "href")),
-    )
-    return F.transform(canonical, lambda l: J.string_of(J.field(l, "href")))
+    href = lambda link: F.when(J.string_of(link["rel"]) == "canonical", J.string_of(link["href"]))
+    return F.array_compact(F.transform(J.array_or_empty(J.field(doc, "links")), lambda link: J.by_key(link, href)))
 
 
 def with_fields(df: DataFrame, doc: str = "doc") -> DataFrame:
     """Add the typed notification fields later stages need, read once from ``doc``."""
-    return df.withColumns(built_once(f"notification-fields-{doc}", lambda: _fields(doc)))
-
-
-def _fields(doc: str) -> dict[str, Column]:
-    d = F.col(doc)
-    prop = lambda *keys: J.field(d, "properties", *keys)
-    return {
-        "message_id": J.string_of(J.field(d, "id")),
-        "hrefs": canonical_links(d),
-        "pubtime_text": J.string_of(prop("pubtime")),
-        "datetime_text": J.string_of(prop("datetime")),
-        "end_datetime_text": J.string_of(prop("end_datetime")),
-        "station": J.string_of(prop("wigos_station_identifier")),
-        "content_present": prop("content").isNotNull(),
-        "content_encoding": J.string_of(prop("content", "encoding")),
-        "content_value": J.string_of(prop("content", "value")),
-        "content_size": J.integer_of(prop("content", "size")),
-        "integrity_present": prop("integrity").isNotNull(),
-        "integrity_method": J.string_of(prop("integrity", "method")),
-        "integrity_value": J.string_of(prop("integrity", "value")),
-    }
+    read = J.add_once(df, "_fields", built_once(f"notification-fields-{doc}", lambda: _fields(F.col(doc))))
+    return read.withColumns({name: F.col("_fields")[name] for name in FIELDS}).drop("_fields")
+
+
+FIELDS = [
+    "message_id",
+    "hrefs",
+    "pubtime_text",
+    "datetime_text",
+    "end_datetime_text",
+    "station",
+    "content_present",
+    "content_encoding",
+    "content_value",
+    "content_size",
+    "integrity_present",
+    "integrity_method",
+    "integrity_value",
+]
+
+
+def _fields(doc: Column) -> Column:
+    """A struct of all ``FIELDS``."""
+
+    def read(keys: Column, properties: Column) -> Column:
+        content, integrity = properties["content"], properties["integrity"]
+        values = [
+            J.string_of(keys["id"]),
+            canonical_links(doc),
+            J.string_of(properties["pubtime"]),
+            J.string_of(properties["datetime"]),
+            J.string_of(properties["end_datetime"]),
+            J.string_of(properties["wigos_station_identifier"]),
+            content.isNotNull(),
+            J.string_of(content, "encoding"),
+            J.string_of(content, "value"),
+            J.integer_of(J.field(content, "size")),
+            integrity.isNotNull(),
+            J.string_of(integrity, "method"),
+            J.string_of(integrity, "value"),
+        ]
+        return F.struct(*[v.alias(name) for name, v in zip(FIELDS, values, strict=True)])
+
+    return J.by_key(doc, lambda keys: J.by_key(keys["properties"], lambda properties: read(keys, properties)))
 
 
 def with_keys(doc: Column, values: dict[str, Column], properties: dict[str, Column]) -> Column:

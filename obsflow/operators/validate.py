@@ -137,15 +137,16 @@ def _security(v: Column) -> Column:
 
 
 def _link(v: Column) -> Column:
-    return (
-        J.is_object(v)
-        & J.is_string(J.field(v, "rel"))
-        & J.is_string(J.field(v, "href"))
-        & _opt(J.field(v, "type"), J.is_string)
-        & _opt(J.field(v, "hreflang"), J.is_string)
-        & _opt(J.field(v, "title"), J.is_string)
-        & _opt(J.field(v, "length"), J.is_integer)
-        & _opt(J.field(v, "security"), _security)
+    return J.by_key(
+        v,
+        lambda link: link.isNotNull()
+        & J.is_string(link["rel"])
+        & J.is_string(link["href"])
+        & _opt(link["type"], J.is_string)
+        & _opt(link["hreflang"], J.is_string)
+        & _opt(link["title"], J.is_string)
+        & _opt(link["length"], J.is_integer)
+        & _opt(link["security"], _security),
     )
 
 
@@ -171,50 +172,51 @@ def _geometry(g: Column) -> Column:
     return J.is_json_null(g) | (J.is_object(g) & (point | polygon))
 
 
-def rule_columns(doc: Column, data_id_generated: Column) -> dict[str, Column]:
+def rule_columns(doc: Column, properties: Column, data_id_generated: Column) -> dict[str, Column]:
     """The eight rules as non-null booleans (true = passes).
 
+    ``doc`` and ``properties`` are maps of the keys of the document and of its ``properties``.
     ``data_id_generated`` marks rows whose ``properties.data_id`` was
     backfilled; such an id counts as a present string (and creates
     ``properties`` when it was absent).
     """
     gen = F.coalesce(data_id_generated, F.lit(False))
-    props = J.field(doc, "properties")
+    props = doc["properties"]
     has_props = props.isNotNull() | gen
 
     v1 = (
-        J.is_object(doc)
-        & J.is_string(J.field(doc, "id"))
-        & _eq_string(J.field(doc, "type"), "Feature")
-        & J.present(doc, "geometry")
+        doc.isNotNull()
+        & J.is_string(doc["id"])
+        & _eq_string(doc["type"], "Feature")
+        & doc["geometry"].isNotNull()
         & has_props
-        & J.present(doc, "links")
+        & doc["links"].isNotNull()
     )
 
-    conforms = J.field(doc, "conformsTo")
-    version = J.field(doc, "version")
+    conforms = doc["conformsTo"]
+    version = doc["version"]
     conforms_ok = J.is_array(conforms) & F.coalesce(F.forall(J.as_array(conforms), J.is_string), F.lit(False))
     v2 = (conforms.isNotNull() != version.isNotNull()) & _opt(conforms, lambda _: conforms_ok) & _opt(
         version, lambda v: _eq_string(v, "v04")
     )
 
-    geometry = J.field(doc, "geometry")
+    geometry = doc["geometry"]
     v3 = geometry.isNotNull() & _geometry(geometry)
 
-    props_obj = J.is_object(props) | (props.isNull() & gen)
-    data_id_ok = gen | J.is_string(J.field(doc, "properties", "data_id"))
+    props_obj = properties.isNotNull() | (props.isNull() & gen)
+    data_id_ok = gen | J.is_string(properties["data_id"])
     v4 = (
         props_obj
-        & J.is_string(J.field(doc, "properties", "pubtime"))
+        & J.is_string(properties["pubtime"])
         & data_id_ok
-        & _opt(J.field(doc, "properties", "metadata_id"), J.is_string)
-        & _opt(J.field(doc, "properties", "producer"), J.is_string)
-        & _opt(J.field(doc, "properties", "cache"), J.is_boolean)
+        & _opt(properties["metadata_id"], J.is_string)
+        & _opt(properties["producer"], J.is_string)
+        & _opt(properties["cache"], J.is_boolean)
     )
 
-    dt = J.field(doc, "properties", "datetime")
-    start = J.field(doc, "properties", "start_datetime")
-    end = J.field(doc, "properties", "end_datetime")
+    dt = properties["datetime"]
+    start = properties["start_datetime"]
+    end = properties["end_datetime"]
     interval = start.isNotNull() & end.isNotNull()
     v5 = (
         props_obj
@@ -224,7 +226,7 @@ def rule_columns(doc: Column, data_id_generated: Column) -> dict[str, Column]:
         & _opt(end, J.is_string)
     )
 
-    integrity = J.field(doc, "properties", "integrity")
+    integrity = properties["integrity"]
     v6 = props_obj & _opt(
         integrity,
         lambda v: J.is_object(v)
@@ -232,7 +234,7 @@ def rule_columns(doc: Column, data_id_generated: Column) -> dict[str, Column]:
         & J.is_string(J.field(v, "value")),
     )
 
-    content = J.field(doc, "properties", "content")
+    content = properties["content"]
     v7 = props_obj & _opt(
         content,
         lambda v: J.is_object(v)
@@ -243,7 +245,7 @@ def rule_columns(doc: Column, data_id_generated: Column) -> dict[str, Column]:
         & F.coalesce(F.length(J.string_of(J.field(v, "value"))) <= MAX_CONTENT, F.lit(False)),
     )
 
-    links = J.field(doc, "links")
+    links = doc["links"]
     v8 = (
         J.is_array(links)
         & (F.size(J.as_array(links)) >= 1)
@@ -256,8 +258,12 @@ def rule_columns(doc: Column, data_id_generated: Column) -> dict[str, Column]:
 
 def violations(doc: Column, data_id_generated: Column) -> Column:
     """Sorted names of the failed rules; empty when the document is valid."""
-    rules = rule_columns(doc, data_id_generated)
-    return F.array_compact(F.array(*[F.when(~ok, F.lit(name)) for name, ok in rules.items()]))
+
+    def failed(keys: Column, properties: Column) -> Column:
+        rules = rule_columns(keys, properties, data_id_generated)
+        return F.array_compact(F.array(*[F.when(~ok, F.lit(name)) for name, ok in rules.items()]))
+
+    return J.by_key(doc, lambda keys: J.by_key(keys["properties"], lambda properties: failed(keys, properties)))
 
 
 def violations_of_notifications() -> Column:

@@ -3,6 +3,7 @@ import datetime as dt
 import gzip
 import hashlib
 import json
+import re
 
 from pyspark.sql import functions as F
 
@@ -14,7 +15,7 @@ from obsflow.functions.timestamps import parse_iso_timestamp
 from obsflow.functions.topics import centre_of, filter_regex, topic_matches
 from obsflow.functions.urls import authority
 from obsflow.operators.decode import features_of
-from obsflow.operators.notifications import with_keys
+from obsflow.operators.notifications import with_fields, with_keys
 
 
 def one_col(spark, values, expr, ddl="v string"):
@@ -166,3 +167,20 @@ def test_a_document_is_parsed_once_per_row(spark, capsys):
         texts.select(column.alias("c")).explain()
         assert capsys.readouterr().out.count("parseJson") == 1
     assert json.loads(texts.select(F.to_json(changed)).first()[0]) == {"a": "x", "properties": {"b": 2, "c": 3}}
+
+
+def test_fields_search_the_document_once(spark, capsys):
+    texts = ['{"id": "m", "properties": {"pubtime": "p", "datetime": 5, "content": {"encoding": "utf-8", "size": 3}}, "links": [{"rel": "canonical", "href": "h"}, {"rel": "canonical"}, 7]}', '{"properties": [1]}', "3"]
+    read = with_fields(spark.createDataFrame([(t,) for t in texts], "v string").select(F.parse_json("v").alias("doc"))).drop("doc")
+    read.explain()
+    assert len(re.findall(r"variant_get\(doc#", capsys.readouterr().out)) <= 2
+    first, *others = read.collect()
+    assert (first.message_id, first.hrefs, first.pubtime_text, first.datetime_text) == ("m", ["h"], "p", None)
+    assert (first.content_present, first.content_encoding, first.content_value, first.content_size, first.integrity_present) == (True, "utf-8", None, 3, False)
+    assert all(r.hrefs == [] and r.message_id is None and not r.content_present for r in others)
+
+
+def test_only_json_strings_are_strings(spark):
+    texts = ['"a"', '""', '"1"', "1", "1.5", "1e300", "12345678901234567890", "true", "null", "{}", "[]", '["x"]']
+    assert one_col(spark, texts, lambda c: J.string_of(F.parse_json(c))) == ["a", "", "1"] + [None] * 9
+    assert one_col(spark, texts, lambda c: J.is_string(F.parse_json(c))) == [True] * 3 + [False] * 9
