@@ -6,7 +6,10 @@ before (order 2) or the last one (order 1), whichever came true more often in
 a row, and weighs as much as guesses of the same standing deserved so far.  The
 weights and order 0 are renewed from the block's own ids as it goes.
 
-Blocks share nothing, so all blocks of a call are coded in step, one array
+Before that, the pairs of ids that occur most often each become one symbol, so
+there is less to code.  What follows speaks of these symbols as ids.
+
+Blocks share nothing else, so all blocks of a call are coded in step, one array
 operation for the next id of every block.  All arithmetic is on integers, so
 any machine decodes what another has coded.
 """
@@ -17,7 +20,7 @@ import zlib
 
 import numpy as np
 
-BLOCK = 2048  # ids in a block
+BLOCK = 1024  # ids in a block
 SLOTS = 1024  # contexts that a block remembers for each order
 LOW_BITS = 8  # order 0 codes an id's low byte and the rest apart
 SHARE_BITS = 12  # precision of each of the two
@@ -26,6 +29,8 @@ TOTAL_BITS = 2 * SHARE_BITS + WEIGHT_BITS
 RANGE_BITS = 62
 LEAST_RANGE = np.uint64(1 << (RANGE_BITS - 16))
 MAX_IDS = 1 << (LOW_BITS + 10)
+MOST_PAIRS = 8000  # pairs of ids that become one symbol
+LEAST_COUNT = 50  # how often such a pair occurs at least
 
 
 class _Shares:
@@ -147,15 +152,75 @@ def _chunks(steps: int) -> list[tuple[int, int]]:
     return list(zip(cuts, cuts[1:]))
 
 
+def _join_pairs(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``ids`` with frequent pairs as one symbol each, numbered on from the largest id, and these pairs (left and right id)."""
+    keys = ids[:-1].astype(np.uint64) << np.uint64(32) | ids[1:]
+    ordered = np.sort(keys)
+    starts = np.flatnonzero(np.r_[True, ordered[1:] != ordered[:-1]]) if len(keys) else np.zeros(0, np.int64)
+    counts = np.diff(np.r_[starts, len(keys)])
+    first = int(ids.max()) + 1 if len(ids) else 0
+    often = np.flatnonzero(counts >= LEAST_COUNT)
+    often = often[np.argsort(-counts[often], kind="stable")[: min(MOST_PAIRS, MAX_IDS - first)]]
+    if not len(often):
+        return ids, np.zeros((0, 2), "<u4")
+    pairs = ordered[starts[often]]
+    del ordered, starts, counts
+    # Where two pairs share a place of the table, one of them stays two ids.
+    place = lambda key: key * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(44)
+    table = np.zeros(1 << 20, np.int32)
+    table[place(pairs)] = np.arange(len(pairs), dtype=np.int32)
+    symbol = table[place(keys)]
+    hit = pairs[symbol] == keys
+    # Of hits in a row, which overlap, every other one counts.
+    at = np.arange(len(hit), dtype=np.int32)
+    used = np.flatnonzero(hit & (at - np.maximum.accumulate(np.where(hit, 0, at + 1)) & 1 == 0))
+    joined, kept = ids.copy(), np.ones(len(ids), bool)
+    joined[used] = first + symbol[used]
+    kept[used + 1] = False
+    return joined[kept], np.array([pairs >> np.uint64(32), pairs & np.uint64(0xFFFFFFFF)]).T.astype("<u4")
+
+
+def _split_pairs(joined: np.ndarray, first: int, pairs: np.ndarray) -> np.ndarray:
+    """The ids from which ``_join_pairs`` made ``joined``."""
+    double = joined >= first
+    ends = np.cumsum(double + 1)
+    ids = np.zeros(ends[-1] if len(ends) else 0, np.uint32)
+    left, right = pairs[joined[double] - first].T
+    ids[ends[~double] - 1] = joined[~double]
+    ids[ends[double] - 2], ids[ends[double] - 1] = left, right
+    return ids
+
+
 def encode(ids: np.ndarray) -> bytes:
-    """Code ``ids`` (each under ``MAX_IDS``) as blocks of ``BLOCK``, the last filled up with zeros.
+    """Code ``ids`` (each under ``MAX_IDS``); frequent pairs of them are symbols of their own.
+
+    Layout, little-endian: size of the packed pairs, their CRC-32, and the number
+    of the first of them (4 bytes each), then the pairs, packed by zlib, then the blocks.
+    """
+    if len(ids) and int(ids.max()) >= MAX_IDS:
+        raise ValueError(f"ids must be under {MAX_IDS}")
+    joined, pairs = _join_pairs(np.asarray(ids, np.uint32))
+    packed = zlib.compress(pairs.T.tobytes(), 1)
+    return np.array([len(packed), zlib.crc32(packed), int(ids.max()) + 1 if len(ids) else 0], "<u4").tobytes() + packed + _encode_blocks(joined)
+
+
+def decode(data: bytes) -> np.ndarray:
+    """The ids that ``encode`` coded; ``ValueError`` if a part does not match its checksum."""
+    size, checksum, first = np.frombuffer(data, "<u4", 3).tolist()
+    packed = data[12 : 12 + size]
+    if zlib.crc32(packed) != checksum:
+        raise ValueError("the pairs of token ids do not match their checksum")
+    pairs = np.frombuffer(zlib.decompress(packed), "<u4").reshape(2, -1).T
+    return _split_pairs(_decode_blocks(data[12 + size :]), first, pairs)
+
+
+def _encode_blocks(ids: np.ndarray) -> bytes:
+    """Code ``ids`` as blocks of ``BLOCK``, the last filled up with zeros.
 
     Layout, little-endian: count of ids (8 bytes), number of high parts (4),
     then for each block its size in bytes and the CRC-32 of its ids (4 each),
     then the blocks.
     """
-    if len(ids) and int(ids.max()) >= MAX_IDS:
-        raise ValueError(f"ids must be under {MAX_IDS}")
     blocks = -(-len(ids) // BLOCK)
     n_high = (int(ids.max()) >> LOW_BITS) + 1 if len(ids) else 1
     head = np.array([len(ids)], "<u8").tobytes() + np.array([n_high], "<u4").tobytes()
@@ -211,8 +276,8 @@ def _emit(flat: np.ndarray, at: np.ndarray, low: np.ndarray, rows: np.ndarray) -
     low[rows] = (low[rows] & (LEAST_RANGE - np.uint64(1))) << np.uint64(16)
 
 
-def decode(data: bytes) -> np.ndarray:
-    """The ids that ``encode`` coded; ``ValueError`` if a block does not match its checksum."""
+def _decode_blocks(data: bytes) -> np.ndarray:
+    """The ids that ``_encode_blocks`` coded; ``ValueError`` if a block does not match its checksum."""
     count, n_high = int(np.frombuffer(data, "<u8", 1)[0]), int(np.frombuffer(data, "<u4", 1, 8)[0])
     blocks = -(-count // BLOCK)
     if not blocks:

@@ -68,13 +68,13 @@ class WordEncoder:
         many = [w for w in words if w not in apart] if alone else words
         groups = [many[i : i + WORDS_AT_ONCE] for i in range(0, len(many), WORDS_AT_ONCE)]
         between = array("I", next(iter(self.encode([" " + BETWEEN]))))
-        for group, ids in zip(groups, self.encode([" " + f" {BETWEEN} ".join(group) for group in groups])):
-            packed = array("I", ids)
-            ends = np.flatnonzero(np.frombuffer(packed, "<u4") == between[0]).tolist() + [len(packed)]
-            start = 0
-            for word, end in zip(group, ends, strict=True):
-                self.known[word] = packed[start:end].tobytes()
-                start = end + 1
+        packed = array("I")
+        for ids in self.encode([" " + f" {BETWEEN} ".join(group) for group in groups]):
+            packed += array("I", ids)
+            packed += between
+        ends = (4 * np.flatnonzero(np.frombuffer(packed, "<u4") == between[0])).tolist()
+        whole = packed.tobytes()
+        self.known.update((word, whole[start:end]) for word, start, end in zip(many, [0, *(end + 4 for end in ends[:-1])][: len(many)], ends, strict=True))
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids one after another, and how many of them each text has (null: none)."""
@@ -83,7 +83,7 @@ class WordEncoder:
         marked = pc.binary_join_element_wise(pa.scalar("\0", texts.type), pc.if_else(pa.array(uncut), "", texts), "")
         words = pc.split_pattern(marked, " ")
         distinct = words.flatten().dictionary_encode()
-        packed = self._packed(distinct.dictionary.to_pylist())
+        packed = self._packed(distinct.dictionary.to_numpy(zero_copy_only=False).tolist())
         each = np.fromiter(map(len, packed), np.int64, len(packed)) // 4
         table = np.frombuffer(b"".join(packed), "<u4")
         word = distinct.indices.to_numpy()

@@ -53,6 +53,18 @@ def test_range_coder_round_trip(values):
     assert range_coder.decode(range_coder.encode(np.array(values, np.uint32))).tolist() == values
 
 
+def test_frequent_pairs_are_coded_as_one_symbol():
+    # Made-up ids: one pair over and over, between ids that never come twice.
+    values = np.ravel([(7, 9, 1000 + i) for i in range(3000)]).astype(np.uint32)
+    joined, pairs = range_coder._join_pairs(values)
+    assert (len(joined), pairs.tolist()) == (6000, [[7, 9]])
+    data = bytearray(range_coder.encode(values))
+    assert range_coder.decode(bytes(data)).tolist() == values.tolist()
+    data[14] ^= 1
+    with pytest.raises(ValueError, match="checksum"):
+        range_coder.decode(bytes(data))
+
+
 def test_damaged_block_is_noticed():
     data = bytearray(range_coder.encode(np.arange(3000, dtype=np.uint32)))
     data[100] ^= 1
